@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stintwise import schemas
 from stintwise.functions.expressions import fill_circuit, nan_to_null
+from stintwise.sources.sinks import path_exists
 from stintwise.sources.tables import read_laps
 
 
@@ -69,13 +70,6 @@ class IngestReport:
     rows_written: int
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def ingest_raw_laps(
     spark: SparkSession,
     feed_path: str,
@@ -93,7 +87,7 @@ def ingest_raw_laps(
     The write is not repartitioned by season: a season holds a quarter of
     all laps, so each task writes its own file per season instead.
     """
-    if _path_exists(spark, output_path) and not rebuild:
+    if path_exists(spark, output_path) and not rebuild:
         written = spark.read.schema(schemas.LAPS).parquet(output_path).count()
         return IngestReport(output_path, False, 0, written)
     raw = spark.read.schema(schemas.LAPS).parquet(feed_path)
