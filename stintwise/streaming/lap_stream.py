@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from stintwise import schemas
 from stintwise.functions.expressions import fill_circuit, nan_to_null
-from stintwise.operators.uncertainty import sorted_percentile
 from stintwise.sources.ingest import latest_per_lap
 from stintwise.sources.sinks import path_exists, write_once
 
@@ -122,6 +121,41 @@ def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+# ---- keyed running state -------------------------------------------------
+#
+# Running aggregates keep, per key, the set of deliveries (lap_id,
+# ingested_at and the few fields the result needs).  Exact copies collapse
+# in the set, so state per key stays bounded by the laps of one driver or
+# one lap of the field.  The final result resolves each lap to its latest
+# delivery across all keys, so a re-sent lap with changed values counts
+# once, with its latest values.
+
+
+def _deliveries(stream: DataFrame, keys: list[str], fields: dict[str, Column]) -> DataFrame:
+    entry = F.struct(F.col("lap_id"), F.col("ingested_at"), *[c.alias(n) for n, c in fields.items()])
+    return stream.groupBy(*keys).agg(F.collect_set(entry).alias("deliveries"))
+
+
+def _start_keyed(state: DataFrame, paths: StreamPaths, available_now: bool):
+    writer = (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", paths.checkpoint)
+        .foreachBatch(lambda df, bid: write_once(df.withColumn("batch_id", F.lit(bid)), _batch_path(paths.output, bid)))
+    )
+    return _run(writer, available_now)
+
+
+def _resolved_laps(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """Latest state per key, exploded to deliveries, then the latest delivery per lap_id."""
+    state = _latest(spark.read.parquet(output), keys)
+    d = state.select(*keys, F.explode("deliveries").alias("d"))
+    fields = [c for c in d.select("d.*").columns if c not in ("lap_id", "ingested_at")]
+    latest = d.groupBy(F.col("d.lap_id").alias("lap_id")).agg(
+        F.max_by(F.struct(*keys, *[F.col(f"d.{f}").alias(f) for f in fields]), F.col("d.ingested_at")).alias("_r")
+    )
+    return latest.select("lap_id", "_r.*")
+
+
 # ---- live leaderboard ---------------------------------------------------
 
 
@@ -131,61 +165,46 @@ def valid_lap_time() -> Column:
     return F.when(ok, t)
 
 
+BOARD_KEYS = ["SessionKey", "Driver"]
+
+
 def leaderboard_state(stream: DataFrame) -> DataFrame:
-    """Per (session, driver): set of lap numbers, last lap, best valid lap (copy-insensitive)."""
-    return stream.groupBy("SessionKey", "Driver").agg(
-        F.collect_set(F.when(F.col("LapNumber") > 0, F.col("LapNumber"))).alias("lap_numbers"),
-        F.max("LapNumber").alias("last_lap"),
-        F.min(valid_lap_time()).alias("best_lap"),
-    )
+    """Per (session, driver): the set of deliveries with lap number and valid time."""
+    return _deliveries(stream, BOARD_KEYS, {"LapNumber": F.col("LapNumber"), "valid_time": valid_lap_time()})
 
 
 def start_leaderboard(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    writer = (
-        leaderboard_state(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, bid: write_once(df.withColumn("batch_id", F.lit(bid)), _batch_path(paths.output, bid)))
-    )
-    return _run(writer, available_now)
+    return _start_keyed(leaderboard_state(stream), paths, available_now)
 
 
 def read_leaderboard(spark: SparkSession, output: str) -> DataFrame:
-    board = _latest(spark.read.parquet(output), ["SessionKey", "Driver"])
+    laps = _resolved_laps(spark, output, BOARD_KEYS)
+    board = laps.groupBy(*BOARD_KEYS).agg(
+        F.count_distinct(F.when(F.col("LapNumber") > 0, F.col("LapNumber"))).alias("laps"),
+        F.max("LapNumber").alias("last_lap"),
+        F.min("valid_time").alias("best_lap"),
+    )
     w = Window.partitionBy("SessionKey").orderBy(F.col("best_lap").asc_nulls_last())
     return board.select(
-        "SessionKey", "Driver", F.size("lap_numbers").cast("bigint").alias("laps"), "last_lap", "best_lap",
-        F.rank().over(w).cast("int").alias("position"),
+        *BOARD_KEYS, F.col("laps").cast("bigint"), "last_lap", "best_lap", F.rank().over(w).cast("int").alias("position")
     )
 
 
 # ---- field pace ---------------------------------------------------------
 
+PACE_KEYS = ["SessionKey", "LapNumber"]
+
 
 def field_pace_state(stream: DataFrame) -> DataFrame:
-    """Per (session, lap number > 0): the set of (lap_id, time) pairs; copies collapse in the set."""
-    return (
-        stream.filter(F.col("LapNumber") > 0)
-        .groupBy("SessionKey", "LapNumber")
-        .agg(F.collect_set(F.struct("lap_id", nan_to_null("LapTimeSeconds").alias("t"))).alias("laps"))
-    )
+    """Per (session, lap number): the set of deliveries with their lap time."""
+    return _deliveries(stream, PACE_KEYS, {"t": nan_to_null("LapTimeSeconds")})
 
 
 def start_field_pace(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    writer = (
-        field_pace_state(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, bid: write_once(df.withColumn("batch_id", F.lit(bid)), _batch_path(paths.output, bid)))
-    )
-    return _run(writer, available_now)
+    return _start_keyed(field_pace_state(stream), paths, available_now)
 
 
 def read_field_pace(spark: SparkSession, output: str) -> DataFrame:
-    """n and median lap time per (session, lap number) from the latest state of each key."""
-    latest = _latest(spark.read.parquet(output), ["SessionKey", "LapNumber"])
-    times = F.array_sort(F.filter(F.transform("laps", lambda s: s["t"]), lambda t: t.isNotNull()))
-    return latest.withColumn("_t", times).select(
-        "SessionKey", "LapNumber", F.size("_t").cast("bigint").alias("n"),
-        sorted_percentile(F.col("_t"), 0.5).alias("median_time"),
-    )
+    """n and exact median lap time per (session, lap number > 0); groups hold one field lap."""
+    laps = _resolved_laps(spark, output, PACE_KEYS).filter(F.col("LapNumber") > 0)
+    return laps.groupBy(*PACE_KEYS).agg(F.count("t").alias("n"), F.median("t").alias("median_time"))

@@ -52,3 +52,11 @@ def tiny_dir() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="stintwise-test-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path

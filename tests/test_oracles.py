@@ -27,3 +27,10 @@ def _oracle_pairs():
 def test_query_matches_sql(spark, sf_dir, query, sql):
     problem = compare(query(spark, sf_dir), sql, sf_dir)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("query,sql", _oracle_pairs())
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
+    """The same comparison over the small copy with nulls, repeats and repeated keys."""
+    problem = compare(query(spark, odd_dir), sql, odd_dir)
+    assert problem is None, problem
