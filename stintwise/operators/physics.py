@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions import expressions as X
+from stintwise.operators.ordinal import checkpointed
 
 # Largest fuel-rate list that is broadcast to the fuzzy name match; the list
 # is a fixed reference table of a few dozen circuits.
 MAX_FUEL_RATE_ROWS = 10_000
 
+# Largest circuit-name rate table joined to the laps by broadcast; a larger
+# one (never seen: names are circuits and events) is joined by shuffle.
+MAX_BROADCAST_NAMES = 100_000
+
+
+def circuit_used(circuit: str = "Circuit", event: str = "EventName"):
+    """The name the fuel rate is looked up by: circuit, else event, stripped."""
+    return X.strip_ws(X.fill_circuit(circuit, event))
+
 
 def fuel_rate_table(names: DataFrame, rates: DataFrame, name_col: str = "circuit_used") -> DataFrame:
     """Rate per distinct circuit name: exact key, else first fuzzy match, else default.
@@ -18,33 +28,39 @@ def fuel_rate_table(names: DataFrame, rates: DataFrame, name_col: str = "circuit
     Fuzzy: the entry with the smallest ``list_order`` whose lower-cased key
     contains the lower-cased name or is contained in it.  Only distinct
     names meet the rate list, so the theta join is (names x list), never
-    (laps x list).
+    (laps x list); one left join finds exact and fuzzy candidates together
+    and one aggregate ranks them (exact first, then list order).
     """
     n_rates = rates.count()
     if n_rates > MAX_FUEL_RATE_ROWS:
         raise ValueError(f"fuel rate list has {n_rates} rows; expected a small reference table")
     r = F.broadcast(rates.select("circuit_key", "kg_per_lap", "list_order"))
     distinct = names.select(name_col).distinct()
-    exact = distinct.join(r, distinct[name_col] == r.circuit_key, "inner").select(
-        name_col, F.col("kg_per_lap").alias("_exact")
-    )
-    lname, lkey = F.lower(distinct[name_col]), F.lower(r.circuit_key)
-    fuzzy = (
-        distinct.join(r, lkey.contains(lname) | lname.contains(lkey), "inner")
-        .groupBy(name_col)
-        .agg(F.min_by("kg_per_lap", "list_order").alias("_fuzzy"))
-    )
-    return (
-        distinct.join(exact, name_col, "left")
-        .join(fuzzy, name_col, "left")
-        .select(name_col, F.coalesce("_exact", "_fuzzy", F.lit(X.DEFAULT_FUEL_RATE)).alias("fuel_rate"))
+    name = distinct[name_col]
+    lname, lkey = F.lower(name), F.lower(r.circuit_key)
+    exact = name == r.circuit_key
+    candidates = distinct.join(r, exact | lkey.contains(lname) | lname.contains(lkey), "left")
+    rank = F.when(r.circuit_key.isNotNull(), F.struct(F.when(exact, 0).otherwise(1).alias("e"), r.list_order.alias("o")))
+    return candidates.groupBy(name_col).agg(
+        F.coalesce(F.min_by(r.kg_per_lap, rank), F.lit(X.DEFAULT_FUEL_RATE)).alias("fuel_rate")
     )
 
 
-def add_fuel_load(laps: DataFrame, rates: DataFrame) -> DataFrame:
-    """circuit_used, fuel_rate, EstimatedFuelWeight = max(100 - lap*rate, 5), FuelEffect."""
-    named = laps.withColumn("circuit_used", X.strip_ws(X.fill_circuit("Circuit", "EventName")))
-    table = fuel_rate_table(named, rates)
+def add_fuel_load(laps: DataFrame, rates: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """circuit_used, fuel_rate, EstimatedFuelWeight = max(100 - lap*rate, 5), FuelEffect.
+
+    ``names`` (column ``circuit_used``) may hold a superset of the laps'
+    names taken from a narrow scan, so the rate table does not re-run the
+    plan that produced ``laps``.  The rate table has one row per name; it is
+    broadcast when its counted size is within ``MAX_BROADCAST_NAMES`` and
+    joined by shuffle otherwise.
+    """
+    named = laps.withColumn("circuit_used", circuit_used())
+    table = fuel_rate_table(named if names is None else names, rates)
+    if names is not None:
+        table = checkpointed(table)
+        if table.count() <= MAX_BROADCAST_NAMES:
+            table = F.broadcast(table)
     weight = F.when(
         F.col("LapNumber").isNotNull(), F.greatest(F.lit(100.0) - F.col("LapNumber") * F.col("fuel_rate"), F.lit(5.0))
     )

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stintwise.functions.expressions import fill_circuit
+from stintwise.operators.physics import circuit_used
+from stintwise.sources.tables import read_laps
 
 from stintwise.operators.categories import normalise_lap_categories
 from stintwise.operators.cleaning import clean_laps
@@ -10,6 +15,19 @@ from stintwise.operators.sequence import add_lap_history
 from stintwise.sources.ingest import distinct_laps
 
 
+def circuit_names(spark: SparkSession, data_dir: str, *, normalised: bool = False) -> DataFrame:
+    """Distinct fuel-lookup names of every delivered lap, from a two-column scan.
+
+    A superset of the names of any cleaned lap set, so the fuel rate table
+    can be built without re-running the cleaning plan.  ``normalised``
+    applies the category fill that ``normalise_lap_categories`` gives Circuit.
+    """
+    laps = read_laps(spark, data_dir).select("Circuit", "EventName")
+    if normalised:
+        laps = laps.withColumn("Circuit", F.coalesce(fill_circuit("Circuit", "EventName"), F.lit("UNKNOWN")))
+    return laps.select(circuit_used().alias("circuit_used")).distinct()
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean laps with the default cascade, partitioned by session."""
     return clean_laps(distinct_laps(spark, data_dir))

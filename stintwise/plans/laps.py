@@ -13,6 +13,7 @@ from stintwise.plans.common import (
     DISTINCT_LAPS_CTE,
     FEATURE_ROWS_CTE,
     HISTORY_CTE,
+    circuit_names,
     clean,
     clean_with_history,
     feature_rows,
@@ -102,7 +103,8 @@ FROM history"""
 def fuel_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining fuel per clean lap from an exact or fuzzy circuit rate match."""
     rates = tables.read_fuel_rates(spark, data_dir)
-    return physics.add_fuel_load(clean(spark, data_dir), rates).select(
+    names = circuit_names(spark, data_dir)
+    return physics.add_fuel_load(clean(spark, data_dir), rates, names).select(
         "lap_id", "circuit_used", "fuel_rate", "EstimatedFuelWeight", "FuelEffect"
     )
 
