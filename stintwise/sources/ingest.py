@@ -40,12 +40,15 @@ def latest_per_lap(raw: DataFrame, co_keys: tuple[str, ...] = ()) -> DataFrame:
 def session_laps(raw: DataFrame) -> DataFrame:
     """Distinct laps hash-partitioned by ``SessionKey``.
 
-    Every per-session and per-(session, driver) window downstream (cleaning,
-    lags, stint and track-evolution features) reuses this one exchange.
-    Sessions are bounded (about 20 drivers times 80 laps), so a partition
-    key never grows with the table.
+    Copies are collapsed first by a grouped aggregate, which Spark combines
+    map-side before its exchange, so a lap delivered many times (even a
+    third of the feed) shrinks to one row per map task before any data
+    moves.  The distinct laps are then hash-partitioned by session; every
+    per-session and per-(session, driver) window downstream (cleaning,
+    lags, stint and track-evolution features) and the as-of weather join
+    reuse that one partitioning.
     """
-    return latest_per_lap(raw.repartition("SessionKey"), co_keys=("SessionKey", "Driver"))
+    return latest_per_lap(raw, co_keys=("SessionKey", "Driver")).repartition("SessionKey")
 
 
 def distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
