@@ -49,8 +49,9 @@ def fuel_rate_table(names: DataFrame, rates: DataFrame, name_col: str = "circuit
 def add_fuel_load(laps: DataFrame, rates: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """circuit_used, fuel_rate, EstimatedFuelWeight = max(100 - lap*rate, 5), FuelEffect.
 
-    ``names`` (column ``circuit_used``) may hold a superset of the laps'
-    names taken from a narrow scan, so the rate table does not re-run the
+    ``names`` (column ``circuit_used``, built with :func:`circuit_used`)
+    must hold every name of the laps and may hold more, for example all
+    names of the feed from a narrow scan, so the rate table does not re-run the
     plan that produced ``laps``.  The rate table has one row per name; it is
     broadcast when its counted size is within ``MAX_BROADCAST_NAMES`` and
     joined by shuffle otherwise.

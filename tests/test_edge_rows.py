@@ -188,3 +188,50 @@ def test_coverage_bins_count_inner_edges_below(spark):
         b = int((edges[1:-1] < s).sum())
         expect[b] = expect.get(b, 0) + 1
     assert {r["bin"]: r["n"] for r in out} == expect
+
+
+def test_fuel_rate_exact_beats_fuzzy_then_list_order_then_default(spark):
+    rates = spark.createDataFrame(
+        [("Monza Circuit", 1.5, 0), ("Monza", 1.9, 1), ("Silverstone", 1.7, 2), ("Bahrain", 1.6, 3)],
+        "circuit_key string, kg_per_lap double, list_order int",
+    )
+    names = spark.createDataFrame(
+        [("Monza",), ("monza",), ("silverstone grand prix",), ("Nowhere",), ("",)], "circuit_used string"
+    )
+    got = {r["circuit_used"]: r["fuel_rate"] for r in physics.fuel_rate_table(names, rates).collect()}
+    # "Monza": the exact key wins over the earlier fuzzy entry "Monza Circuit".
+    assert got["Monza"] == 1.9
+    # Lower-case "monza" has no exact key: the first fuzzy entry in list order.
+    assert got["monza"] == 1.5
+    assert got["silverstone grand prix"] == 1.7
+    assert got["Nowhere"] == 1.85
+    # The empty name is contained in every key: the first list entry.
+    assert got[""] == 1.5
+
+
+def test_fuel_load_with_a_wider_name_table_matches_names_from_the_laps(spark):
+    rates = spark.createDataFrame([("Monza", 2.0, 0)], "circuit_key string, kg_per_lap double, list_order int")
+    laps = spark.createDataFrame(
+        [(1, "Monza", "Italian GP", 10), (2, None, "Monza", 60), (3, "  ", "Bahrain", 30)],
+        "lap_id long, Circuit string, EventName string, LapNumber int",
+    )
+    extra = spark.createDataFrame([("Unused",)], "circuit_used string")
+    names = laps.select(physics.circuit_used().alias("circuit_used")).unionByName(extra)
+    a = physics.add_fuel_load(laps, rates).orderBy("lap_id").collect()
+    b = physics.add_fuel_load(laps, rates, names).orderBy("lap_id").collect()
+    assert [r.asDict() for r in a] == [r.asDict() for r in b]
+    # A blank circuit strips to the empty name, which every key contains.
+    assert [r["EstimatedFuelWeight"] for r in b] == [80.0, 5.0, 40.0]
+
+
+def test_latest_delivery_of_a_heavily_resent_lap(spark):
+    from stintwise.sources.ingest import session_laps
+
+    t0 = dt.datetime(2025, 3, 1, 12, 0, 0)
+    hot = [("s1", "VER", 7, float(i), t0 + dt.timedelta(seconds=i)) for i in range(3000)]
+    rest = [("s1", "VER", 8, 91.0, t0), ("s2", "HAM", 9, 92.0, t0), ("s2", "HAM", 9, 92.0, t0)]
+    raw = spark.createDataFrame(
+        hot + rest, "SessionKey string, Driver string, lap_id long, LapTimeSeconds double, ingested_at timestamp"
+    ).repartition(8)
+    got = {r["lap_id"]: r["LapTimeSeconds"] for r in session_laps(raw).collect()}
+    assert got == {7: 2999.0, 8: 91.0, 9: 92.0}
