@@ -78,17 +78,31 @@ def box_summary(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pairwise-complete Pearson r and pair count for every ordered pair, in one aggregation."""
-    aggs = []
-    for a, b in product(cols, cols):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"),
-            nan_null(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b)))).alias("r"),
-            F.count(F.when(both, F.lit(1))).alias("n"),
-        ))
-    wide = df.agg(F.array(*aggs).alias("_pairs"))
-    long = wide.select(F.explode("_pairs").alias("p")).select("p.*")
+    """Pairwise-complete Pearson r and pair count for every ordered pair, in one aggregation.
+
+    Correlation is symmetric, so each unordered pair is aggregated once and
+    emitted in both orders.
+    """
+    aggs, pairs = [], []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            k = len(aggs) // 2
+            aggs += [
+                nan_null(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b)))).alias(f"_r{k}"),
+                F.count(F.when(both, F.lit(1))).alias(f"_n{k}"),
+            ]
+            pairs.append((a, b, k))
+    wide = df.agg(*aggs)
+    order = {c: i for i, c in enumerate(cols)}
+    emitted = []
+    for a, b, k in pairs:
+        for x, y in {(a, b), (b, a)}:
+            emitted.append((order[x], order[y], F.struct(
+                F.lit(x).alias("a"), F.lit(y).alias("b"), F.col(f"_r{k}").alias("r"), F.col(f"_n{k}").alias("n")
+            )))
+    emitted.sort(key=lambda t: (t[0], t[1]))
+    long = wide.select(F.explode(F.array(*[e[2] for e in emitted])).alias("p")).select("p.*")
     return long.withColumn("r", F.when(F.col("n") >= 2, F.col("r")))
 
 
