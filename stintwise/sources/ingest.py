@@ -30,8 +30,12 @@ def latest_per_lap(raw: DataFrame, co_keys: tuple[str, ...] = ()) -> DataFrame:
     """
     keys = list(co_keys) + ["lap_id"]
     rest = [c for c in raw.columns if c not in keys]
-    latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*rest), "ingested_at").alias("_r"))
-    out = latest.select(*keys, "_r.*").select(*raw.columns)
+    # One max_by per column rather than one over a struct of all columns:
+    # Catalyst drops the aggregates a query never reads, so the scan reads
+    # only the columns that query needs.  Ties on ingested_at are exact
+    # copies, so every column comes from the same delivery.
+    latest = raw.groupBy(*keys).agg(*[F.max_by(c, "ingested_at").alias(c) for c in rest])
+    out = latest.select(*raw.columns)
     if "LapTimeSeconds" in out.columns:
         out = out.withColumn("LapTimeSeconds", nan_to_null("LapTimeSeconds"))
     return out

@@ -217,3 +217,16 @@ def test_enhanced_features_cover_held_out_rows(spark, sf_dir):
     for c in ("TyreDegradationRate", "RollingMean3_vs_field", "driver_circuit_median_pace",
               "team_circuit_median_pace", "driver_compound_median_degradation", "TypicalStintLen_compound"):
         assert out.filter(F.col(c).isNull()).count() == 0, c
+
+
+def _lap_scan_columns(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "laps" in line]
+    assert scans
+    return {c.split("#")[0].strip() for line in scans for c in line.split("[", 1)[1].split("]", 1)[0].split(",")}
+
+
+def test_deduplicated_laps_read_only_the_columns_a_query_uses(spark, tiny_dir):
+    cols = _lap_scan_columns(reports.category_value_counts(spark, tiny_dir))
+    assert {"Compound", "TrackStatus", "Team", "lap_id", "ingested_at"} <= cols
+    assert not cols & {"LapStartTime", "PitInTime", "PitOutTime", "SessionDate", "TyreLife"}
