@@ -89,27 +89,31 @@ PACE_LEVELS = [
 
 
 def _levels(rows: DataFrame, value: str, levels, key_names=("key1", "key2")) -> DataFrame:
-    """Stack the rows once per level with that level's keys (5 levels: 5 copies)."""
-    frames = []
-    for level, k1, k2 in levels:
-        frames.append(
-            rows.select(
-                F.lit(level).alias("level"),
-                (F.col(k1) if k1 else F.lit(None).cast("string")).alias(key_names[0]),
-                (F.col(k2) if k2 else F.lit(None).cast("string")).alias(key_names[1]),
-                F.col(value).alias("_value"),
-            )
+    """Stack the rows once per level with that level's keys (5 levels: 5 copies).
+
+    One projection explodes an array with one entry per level, so the rows
+    are computed once however many levels there are.
+    """
+    entries = [
+        F.struct(
+            F.lit(level).alias("level"),
+            (F.col(k1) if k1 else F.lit(None).cast("string")).alias(key_names[0]),
+            (F.col(k2) if k2 else F.lit(None).cast("string")).alias(key_names[1]),
+            F.col(value).alias("_value"),
         )
-    return union_all(frames)
+        for level, k1, k2 in levels
+    ]
+    return rows.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
 def pace_median_tables(train: DataFrame, value: str = "LapTimeSeconds") -> DataFrame:
     """Median lap time and row count at five levels (driver at circuit ... overall)."""
     stacked = _levels(train, value, PACE_LEVELS)
     keys = ["level", "key1", "key2"]
-    med = exact_quantiles(stacked, "_value", [0.5], keys, names=["median_lap"])
-    counts = stacked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return join_null_safe(med, counts, keys).select(*keys, "median_lap", "n")
+    # n comes from the same numbering pass as the median: it counts rows
+    # with a lap time, which every training row has after cleaning.
+    med = exact_quantiles(stacked, "_value", [0.5], keys, names=["median_lap"], count_col="n")
+    return med.select(*keys, "median_lap", "n")
 
 
 DEGRADATION_LEVELS = [

@@ -77,6 +77,7 @@ def exact_quantiles(
     group_cols: list[str] | tuple[str, ...] = (),
     *,
     names: list[str] | None = None,
+    count_col: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
@@ -85,7 +86,8 @@ def exact_quantiles(
     :func:`positions`; only rows at the needed positions meet a small table
     of targets (one row per group, quantile and bound), so no group is ever
     gathered in one place.  Groups with no non-null value are absent.
-    Output: the group columns, then one column per quantile in ``names``.
+    Output: the group columns, then one column per quantile in ``names``,
+    then (with ``count_col``) the number of non-null values of the group.
     """
     group_cols = list(group_cols)
     names = names or [f"q{i}" for i in range(len(probs))]
@@ -108,4 +110,9 @@ def exact_quantiles(
         F.first("_h").alias("_h"), F.min("_pos").alias("_lo"), lo_v.alias("_vlo"), hi_v.alias("_vhi")
     )
     q = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    return per.groupBy(*group_cols).pivot("_name", names).agg(F.first(q))
+    out = per.groupBy(*group_cols).pivot("_name", names).agg(F.first(q))
+    if count_col:
+        if not group_cols:
+            raise ValueError("count_col needs group columns")
+        out = join_null_safe(out, sizes.withColumnRenamed("_n", count_col), group_cols)
+    return out
