@@ -63,9 +63,13 @@ def core_aggregates(e: str = "error", y: str = "y", p: str = "p") -> list[Column
 def core_metrics(errors: DataFrame, group_cols: list[str] = RUN, n_features: int = 22) -> DataFrame:
     """Accuracy and bias metrics per group, exact medians included."""
     base = errors.groupBy(*group_cols).agg(*core_aggregates())
-    stacked = errors.select(*group_cols, F.lit("abs").alias("_kind"), F.col("abs_error").alias("_v")).unionByName(
-        errors.select(*group_cols, F.lit("err").alias("_kind"), F.col("error").alias("_v"))
+    # Absolute and signed errors stacked by one exploding projection, so
+    # the error table is read once for both medians.
+    kinds = F.array(
+        F.struct(F.lit("abs").alias("_kind"), F.col("abs_error").cast("double").alias("_v")),
+        F.struct(F.lit("err").alias("_kind"), F.col("error").cast("double").alias("_v")),
     )
+    stacked = errors.select(*group_cols, F.explode(kinds).alias("_s")).select(*group_cols, "_s._kind", "_s._v")
     meds = exact_quantiles(stacked, "_v", [0.5], [*group_cols, "_kind"], names=["_med"])
     med_abs = meds.filter(F.col("_kind") == "abs").select(*group_cols, F.col("_med").alias("medae"))
     med_err = meds.filter(F.col("_kind") == "err").select(*group_cols, F.col("_med").alias("median_error"))
