@@ -59,11 +59,16 @@ UNION ALL SELECT split, Season, count(*) FROM labelled GROUP BY split, Season"""
 def mean_lap_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean lap time per driver (fastest 20), per team and per circuit, ranked ascending."""
     rows = feature_rows(spark, data_dir)
-    frames = []
-    for dim, col in (("driver", "Driver"), ("team", "Team"), ("circuit", "Circuit")):
-        g = rows.groupBy(F.col(col).alias("value")).agg(F.avg("LapTimeSeconds").alias("mean_lap"), F.count(F.lit(1)).alias("n"))
-        frames.append(g.withColumn("dimension", F.lit(dim)))
-    all_dims = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    # One pass over the rows: each lap is stacked once per dimension and a
+    # single map-side-combined aggregation groups all three.
+    dims = F.array(*[
+        F.struct(F.lit(dim).alias("dimension"), F.col(col).alias("value"))
+        for dim, col in (("driver", "Driver"), ("team", "Team"), ("circuit", "Circuit"))
+    ])
+    stacked = rows.select(F.explode(dims).alias("_d"), "LapTimeSeconds").select("_d.dimension", "_d.value", "LapTimeSeconds")
+    all_dims = stacked.groupBy("dimension", "value").agg(
+        F.avg("LapTimeSeconds").alias("mean_lap"), F.count(F.lit(1)).alias("n")
+    )
     ranked = all_dims.withColumn(
         "rank", F.row_number().over(Window.partitionBy("dimension").orderBy("mean_lap", "value")).cast("int")
     )
