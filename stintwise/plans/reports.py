@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise import schemas
-from stintwise.operators import physics, profiles
+from stintwise.operators import physics, profiles, splits
 from stintwise.operators.categories import normalise_lap_categories, value_counts
 from stintwise.plans.common import CLEAN_LAPS_CTE, DISTINCT_LAPS_CTE, FEATURE_ROWS_CTE, HISTORY_CTE, clean, clean_with_history, feature_rows
 from stintwise.plans.fitted import LABELLED_CTE, labelled_rows
@@ -43,10 +43,12 @@ FROM labelled GROUP BY split"""
 
 def laps_per_season_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows per season ('all') and per split and season."""
+    # One pass: count rows per (split label, season), unlabelled rows
+    # included, then derive the 'all' rows from that small aggregate.
     rows = feature_rows(spark, data_dir)
-    all_rows = rows.groupBy(F.lit("all").alias("split"), "Season").agg(F.count(F.lit(1)).alias("laps"))
-    labelled = labelled_rows(spark, data_dir).groupBy("split", "Season").agg(F.count(F.lit(1)).alias("laps"))
-    return all_rows.unionByName(labelled)
+    per = rows.groupBy(splits.split_label().alias("split"), "Season").agg(F.count(F.lit(1)).alias("laps"))
+    all_rows = per.groupBy(F.lit("all").alias("split"), "Season").agg(F.sum("laps").alias("laps"))
+    return all_rows.unionByName(per.filter(F.col("split").isNotNull()))
 
 
 LAPS_PER_SEASON_AND_SPLIT_SQL = (
