@@ -103,19 +103,29 @@ def add_tyre_dropoff(laps: DataFrame) -> DataFrame:
 def add_track_evolution(laps: DataFrame, session_col: str = "SessionKey") -> DataFrame:
     """Race progress and rubber laid by the field before each lap number.
 
-    All counts are over the rows given, within one session; windows by
-    session reuse the session partitioning.
+    All counts are over the rows given, within one session.  The laps are
+    first counted per (session, lap number), a map-side-combined aggregate
+    with one row per lap number of a race; the session-wide windows run
+    over those counts and the result joins back on (session, lap number).
+    So no task ever holds all laps of one session, however large it is.
     """
-    w = Window.partitionBy(session_col)
     lap = F.col("LapNumber")
+    per_lap = laps.groupBy(session_col, "LapNumber").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(session_col)
     before = w.orderBy("LapNumber").rangeBetween(Window.unboundedPreceding, -1)
-    out = laps.withColumns(
-        {
-            "TotalLaps": F.max(lap).over(w),
-            "CumulativeFieldLaps": F.count(F.lit(1)).over(before).cast("double"),
-            "_starters": F.sum(F.when(lap == 1, 1).otherwise(0)).over(w),
-        }
+    field = per_lap.select(
+        session_col,
+        "LapNumber",
+        F.max(lap).over(w).alias("TotalLaps"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("double").alias("CumulativeFieldLaps"),
+        F.sum(F.when(lap == 1, F.col("_n")).otherwise(0)).over(w).alias("_starters"),
     )
+    field = field.withColumnsRenamed({session_col: "_fs", "LapNumber": "_fl"})
+    # Null-safe keys: no not-null filter is inferred for one side only, so
+    # both branches keep the same plan up to the counts and Spark reuses
+    # their shuffle instead of computing the laps twice.
+    cond = laps[session_col].eqNullSafe(field["_fs"]) & laps["LapNumber"].eqNullSafe(field["_fl"])
+    out = laps.join(field, cond, "left").select(*laps.columns, "TotalLaps", "CumulativeFieldLaps", "_starters")
     expected = F.greatest(F.col("_starters") * F.col("TotalLaps"), F.lit(1)).cast("double")
     return out.withColumns(
         {

@@ -234,6 +234,7 @@ def enrich_laps_with_weather_rows(spark: SparkSession, data_dir: str) -> DataFra
         right_cols=["AirTemp", "TrackTemp", "Humidity", "Rainfall"],
         right_tiebreak="sample_id",
         matched_time_alias="weather_time",
+        key_rows=tables.read_laps(spark, data_dir).select("SessionKey"),
     )
 
 

@@ -42,17 +42,19 @@ def latest_per_lap(raw: DataFrame, co_keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def session_laps(raw: DataFrame) -> DataFrame:
-    """Distinct laps hash-partitioned by ``SessionKey``.
+    """Distinct laps hash-partitioned by ``SessionKey`` and ``Driver``.
 
     Copies are collapsed first by a grouped aggregate, which Spark combines
     map-side before its exchange, so a lap delivered many times (even a
     third of the feed) shrinks to one row per map task before any data
-    moves.  The distinct laps are then hash-partitioned by session; every
-    per-session and per-(session, driver) window downstream (cleaning,
-    lags, stint and track-evolution features) and the as-of weather join
-    reuse that one partitioning.
+    moves.  The distinct laps are then hash-partitioned by session and
+    driver; every per-(session, driver) window downstream (cleaning, lags,
+    stint features) reuses that one partitioning.  Partitioning by driver
+    as well spreads one very large session over many tasks; the
+    session-wide steps (track evolution, nearest weather) pre-aggregate or
+    salt instead of gathering a session into one task.
     """
-    return latest_per_lap(raw, co_keys=("SessionKey", "Driver")).repartition("SessionKey")
+    return latest_per_lap(raw, co_keys=("SessionKey", "Driver")).repartition("SessionKey", "Driver")
 
 
 def distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:

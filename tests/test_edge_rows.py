@@ -70,6 +70,25 @@ def test_asof_nearest_ties_and_duplicates(spark):
     assert got == {0: 1, 1: 2, 2: 3, 3: 3, 4: 3, 9: None}
 
 
+def test_asof_nearest_hot_keys_split_into_buckets_match_one_task(spark, sf_dir):
+    from stintwise.sources import tables
+    from stintwise.sources.ingest import distinct_laps
+
+    laps = distinct_laps(spark, sf_dir).select("lap_id", "SessionKey", "LapStartTime")
+    weather = tables.read_weather(spark, sf_dir).select("SessionKey", "Time", "sample_id", "AirTemp")
+    args = dict(by=["SessionKey"], left_time="LapStartTime", right_time="Time",
+                right_cols=["AirTemp", "sample_id"], right_tiebreak="sample_id")
+    whole = asof_nearest(laps, weather, **args)
+    # Every session holds more than 50 laps, so every session is split.
+    split = asof_nearest(laps, weather, rows_per_task=50, **args)
+    # Too many hot keys to broadcast: the bucket counts join by shuffle.
+    shuffled = asof_nearest(laps, weather, rows_per_task=50, max_hot_keys=1, **args)
+    assert whole.count() == laps.count()
+    for other in (split, shuffled):
+        # exceptAll compares in Spark, where NaN equals NaN.
+        assert other.exceptAll(whole).count() == 0 and whole.exceptAll(other).count() == 0
+
+
 def test_lag_and_rolling_mean_skip_nothing_and_use_no_future(spark):
     rows = [("s", "d", i, i + 1, v) for i, v in enumerate([1.0, None, 3.0, 4.0, 5.0])]
     out = sequence.add_lap_history(_laps(spark, rows)).orderBy("LapNumber").collect()
