@@ -140,16 +140,29 @@ def driver_compound_degradation(train: DataFrame) -> DataFrame:
 
 
 def add_stint_context(rows: DataFrame) -> DataFrame:
-    """StintLap, StintLength, stint phase flags and cyclic lap position in the race."""
+    """StintLap, StintLength, stint phase flags and cyclic lap position in the race.
+
+    The stint windows hold one driver's stint.  The race's last lap number
+    is a grouped aggregate (one row per race) joined back on null-safe
+    keys, so no task gathers all laps of a race.
+    """
     stint = Window.partitionBy(*STINT)
-    race = Window.partitionBy(*RACE)
     lap_in = F.row_number().over(stint.orderBy("LapNumber", "lap_id"))
-    out = rows.withColumns(
-        {
-            "StintLap": F.when(F.col("LapNumber").isNotNull(), lap_in).cast("int"),
-            "StintLength": F.count("LapNumber").over(stint),
-            "RaceMaxLap": F.max("LapNumber").over(race),
-        }
+    race_max = rows.groupBy(*RACE).agg(F.max("LapNumber").alias("RaceMaxLap"))
+    race_max = race_max.select(*[F.col(k).alias(f"_r_{k}") for k in RACE], "RaceMaxLap")
+    cond = None
+    for k in RACE:
+        eq = rows[k].eqNullSafe(race_max[f"_r_{k}"])
+        cond = eq if cond is None else cond & eq
+    out = (
+        rows.join(race_max, cond, "left")
+        .select(*rows.columns, "RaceMaxLap")
+        .withColumns(
+            {
+                "StintLap": F.when(F.col("LapNumber").isNotNull(), lap_in).cast("int"),
+                "StintLength": F.count("LapNumber").over(stint),
+            }
+        )
     )
     start = F.col("StintLap") <= 3
     end = F.col("StintLap") >= F.col("StintLength") - 2
