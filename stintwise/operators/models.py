@@ -67,6 +67,11 @@ def ridge(label: str, alpha: float, n_rows: int, label_std: float) -> LinearRegr
     return LinearRegression(labelCol=label, regParam=reg, elasticNetParam=0.0, standardization=False, solver="normal")
 
 
+def least_squares(label: str) -> LinearRegression:
+    """Unpenalised linear regression: the normal equations, solved distributed by Spark ML."""
+    return LinearRegression(labelCol=label, regParam=0.0, elasticNetParam=0.0, standardization=False, solver="auto")
+
+
 def lasso(label: str, alpha: float = 0.001) -> LinearRegression:
     return LinearRegression(labelCol=label, regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-9)
 

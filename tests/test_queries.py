@@ -155,6 +155,18 @@ def test_ridge_matches_normal_equations(spark, sf_dir):
     assert np.allclose(got.prediction.values, [want[i] for i in got.lap_id], atol=1e-6)
 
 
+def test_least_squares_matches_lstsq(spark, sf_dir):
+    inp = models.model_inputs(spark, sf_dir)
+    tr = inp.split("train").select(models.LABEL, *inp.features).toPandas()
+    X = np.column_stack([np.ones(len(tr)), tr[inp.features].values])
+    coef, *_ = np.linalg.lstsq(X, tr[models.LABEL].values, rcond=None)
+    held = inp.split("val", "test").select("lap_id", *inp.features).toPandas()
+    want = dict(zip(held.lap_id, np.column_stack([np.ones(len(held)), held[inp.features].values]) @ coef))
+    got = models.least_squares_lap_time_model(spark, sf_dir).toPandas()
+    assert len(got) == len(want)
+    assert np.allclose(got.prediction.values, [want[i] for i in got.lap_id], atol=1e-4)
+
+
 def test_ingest_writes_partitioned_table_and_skips_existing(spark, sf_dir, scratch):
     out = os.path.join(scratch, "laps_table")
     first = ingest.ingest_raw_laps(spark, os.path.join(sf_dir, "laps.parquet"), out)
