@@ -81,3 +81,30 @@ def cumulative_race_error(rows: DataFrame) -> DataFrame:
         "median_abs", "mean_abs",
     )
     return race_rows.unionByName(run_rows)
+
+
+def sequence_quality_pack(rows: DataFrame, threshold_s: float = 0.3) -> DataFrame:
+    """One row per run: the headline sequence-quality figures side by side.
+
+    MAPE over non-zero truths, share of laps within ``threshold_s`` seconds,
+    directional accuracy, the weighted within-stint trend correlation and
+    the median and mean magnitude of cumulative race error.  Each part is
+    an aggregate per run; they meet in null-safe joins of one row per run.
+    """
+    err = F.col("p") - F.col("y")
+    base = rows.groupBy(*RUN).agg(
+        (100.0 * F.avg(F.when(F.col("y") != 0, F.abs(err) / F.abs("y")))).alias("mape_pct"),
+        (100.0 * F.avg((F.abs(err) <= threshold_s).cast("double"))).alias("within_threshold_pct"),
+    )
+    direction = directional_accuracy(rows).select(*RUN, F.col("accuracy_pct").alias("directional_accuracy_pct"))
+    trend = within_stint_trend(rows).filter(F.col("level") == "run").select(*RUN, F.col("r").alias("trend_r"))
+    race = cumulative_race_error(rows).filter(F.col("level") == "run").select(
+        *RUN, F.col("median_abs").alias("median_abs_cum_error"), F.col("mean_abs").alias("mean_abs_cum_error")
+    )
+    out = join_null_safe(base, direction, RUN, "left")
+    out = join_null_safe(out, trend, RUN, "left")
+    out = join_null_safe(out, race, RUN, "left")
+    return out.select(
+        *RUN, "mape_pct", "within_threshold_pct", "directional_accuracy_pct", "trend_r",
+        "median_abs_cum_error", "mean_abs_cum_error",
+    )

@@ -217,6 +217,45 @@ SELECT 'run', model, seed, NULL, NULL, NULL, NULL, NULL, NULL, median(abs_cum_er
 )
 
 
+def sequence_quality_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: MAPE, share within 0.3 s, directional accuracy, trend r and cumulative race error."""
+    return series.sequence_quality_pack(series_input(spark, data_dir))
+
+
+SEQUENCE_QUALITY_PACK_SQL = (
+    "WITH " + SERIES_CTE + """,
+base AS (
+  SELECT model, seed, 100 * avg(CASE WHEN y <> 0 THEN abs(p - y) / abs(y) END) AS mape_pct,
+         100 * avg(CAST(abs(p - y) <= 0.3 AS DOUBLE)) AS within_threshold_pct
+  FROM srows GROUP BY model, seed
+),
+d AS (
+  SELECT model, seed, y - lag(y) OVER w AS dy, p - lag(p) OVER w AS dp FROM srows
+  WINDOW w AS (PARTITION BY model, seed, Season, RoundNumber, Driver ORDER BY LapNumber, lap_id)
+),
+da AS (
+  SELECT model, seed, 100 * avg(CAST(sign(dp) = sign(dy) AS DOUBLE)) AS directional_accuracy_pct
+  FROM d WHERE dy IS NOT NULL AND dy <> 0 GROUP BY model, seed
+),
+sd AS (
+  SELECT model, seed, Season, RoundNumber, Driver, Stint, y - lag(y) OVER w AS dy, p - lag(p) OVER w AS dp,
+         count(*) OVER (PARTITION BY model, seed, Season, RoundNumber, Driver, Stint) AS n
+  FROM srows WINDOW w AS (PARTITION BY model, seed, Season, RoundNumber, Driver, Stint ORDER BY LapNumber, lap_id)
+),
+st AS (
+  SELECT model, seed, max(n) AS n, CASE WHEN var_pop(dy) > 0 AND var_pop(dp) > 0 THEN corr(dy, dp) END AS r
+  FROM sd WHERE n >= 3 GROUP BY model, seed, Season, RoundNumber, Driver, Stint
+),
+tr AS (SELECT model, seed, sum((n - 1) * r) / sum(n - 1) AS trend_r FROM st WHERE r IS NOT NULL GROUP BY model, seed),
+races AS (SELECT model, seed, abs(sum(p - y)) AS abs_cum_error FROM srows GROUP BY model, seed, Season, RoundNumber, Driver),
+cr AS (SELECT model, seed, median(abs_cum_error) AS median_abs_cum_error, avg(abs_cum_error) AS mean_abs_cum_error
+       FROM races GROUP BY model, seed)
+SELECT model, seed, mape_pct, within_threshold_pct, directional_accuracy_pct, trend_r,
+       median_abs_cum_error, mean_abs_cum_error
+FROM base LEFT JOIN da USING (model, seed) LEFT JOIN tr USING (model, seed) LEFT JOIN cr USING (model, seed)"""
+)
+
+
 def race_series_extract(
     spark: SparkSession, data_dir: str, season: int = 2025, text: str = "grand prix", driver: str | None = None
 ) -> DataFrame:
