@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.joins import join_null_safe
 from stintwise.operators.metrics import r2_expr
 
 
@@ -100,6 +101,6 @@ def mean_intervals(
     )
     stats = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
     ok = F.col("n") >= min_n
-    return stats.join(bounds, group_cols, "left").select(
+    return join_null_safe(stats, bounds, group_cols, "left").select(
         *group_cols, "n", "mean", F.when(ok, F.col("_b")[0]).alias("lo"), F.when(ok, F.col("_b")[1]).alias("hi")
     )

@@ -94,6 +94,15 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, n_boot: int =
     return bootstrap.metric_intervals(scored(spark, data_dir), RUN, n_boot=n_boot, seed=seed)
 
 
+def group_mean_bootstrap_intervals(
+    spark: SparkSession, data_dir: str, column: str = "Compound", n_boot: int = 400, seed: int = 42
+) -> DataFrame:
+    """MAE per run and value of ``column`` (null included) with a bootstrap 95% interval from ``n_boot`` resamples."""
+    et = error_table(spark, data_dir)
+    out = bootstrap.mean_intervals(et, "abs_error", [*RUN, column], row_id="pred_id", n_boot=n_boot, seed=seed, min_n=1)
+    return out.select(*RUN, F.col(column).alias("value"), "n", F.col("mean").alias("mae"), "lo", "hi")
+
+
 def stratified_mae_with_intervals(spark: SparkSession, data_dir: str, n_boot: int = 400, seed: int = 42) -> DataFrame:
     """MAE per circuit for one run with bootstrap 95% intervals where n >= 50, sorted by MAE."""
     et = error_table(spark, data_dir).filter((F.col("model") == REVIEW_RUN[0]) & (F.col("seed") == REVIEW_RUN[1]))

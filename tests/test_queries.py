@@ -140,6 +140,25 @@ def test_folds_never_train_on_later_rows(spark, sf_dir):
         assert f[f.position < test.position.min()].test_fold.fillna(0).max() < k
 
 
+def test_group_mean_intervals_per_run_and_value(spark, sf_dir):
+    got = uncertainty.group_mean_bootstrap_intervals(spark, sf_dir, column="Compound").toPandas()
+    et = errors.build_error_table(spark, sf_dir).toPandas()
+    want = et.groupby(["model", "seed", "Compound"], dropna=False).abs_error.agg(["size", "mean"]).reset_index()
+    assert len(got) == len(want)
+    rng = np.random.default_rng(11)
+    for _, r in got.iterrows():
+        g = et[(et.model == r.model) & (et.seed == r.seed)]
+        g = g[g.Compound.isna()] if r.value is None else g[g.Compound == r.value]
+        assert len(g) == r.n and g.abs_error.mean() == pytest.approx(r.mae)
+        v = g.abs_error.values
+        if len(v) < 30:
+            continue
+        means = _numpy_boot(lambda i: v[i].mean(), len(v), rng, 400)
+        se = v.std() / math.sqrt(len(v))
+        lo, hi = np.percentile(means, [2.5, 97.5])
+        assert abs(r.lo - lo) <= 0.5 * se and abs(r.hi - hi) <= 0.5 * se, (r.model, r.seed, r.value)
+
+
 def test_ridge_matches_normal_equations(spark, sf_dir):
     inp = models.model_inputs(spark, sf_dir)
     tr = inp.split("train").select(models.LABEL, *inp.features).toPandas()
