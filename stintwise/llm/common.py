@@ -52,13 +52,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``u`` and ``v``; loops and repeats are allowed, nulls are not.  Nodes
     without an edge to another node are absent from the result.  Large-star and small-star steps
-    alternate until the edges no longer change, which takes a number of steps logarithmic in
-    the size of a component.  Each step works on grouped minima, so no component or
+    alternate until every node has one edge, to its component's smallest node, which takes a
+    number of steps logarithmic in the size of a component.  Each step works on grouped minima, so no component or
     neighbourhood is ever gathered in one task, and ends in a checkpoint.
     """
     links = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct()
-    links, before = checkpointed(links), None
+    links = checkpointed(links)
     while True:
+        ends = links.select("u", F.lit(1).alias("up")).union(links.select("v", F.lit(0)))
+        roles = ends.groupBy("u").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+        if roles.filter("ups > 1 or ups = 1 and least = 0").isEmpty():
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         links = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -71,7 +75,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         links = checkpointed(links)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state

@@ -42,8 +42,8 @@ def _sized(rows: DataFrame) -> DataFrame:
 
 def masked_lines(text: Column) -> Column:
     """Lines in lower case, with single blanks; words with a digit are variable from the start."""
-    masked = F.regexp_replace(F.lower(text), r"[^\s\p{N}]*\p{N}\S*", "*")
-    return F.transform(F.split(F.regexp_replace(masked, r"[^\S\n]+", " "), "\n"), lambda line: F.trim(line))
+    masked = F.regexp_replace(F.lower(text), r"(?<!\S)[^\s\p{N}]*+\p{N}\S*", "*")
+    return F.transform(F.split(F.regexp_replace(masked, r"[^\S\n ][^\S\n]*| [^\S\n]+", " "), "\n"), lambda line: F.trim(line))
 
 
 def word_count(line: Column) -> Column:
