@@ -1,12 +1,11 @@
 """Bootstrap confidence intervals as distributed aggregations.
 
-Resampling n rows with replacement is replaced by the Poisson bootstrap:
-each row enters draw b with weight k ~ Poisson(1), taken from a seeded
-64-bit hash of (row id, draw), so results are reproducible and need no
-shuffle of rows.  Each row is expanded to its draws inside the map stage
-and immediately combined into per-(group, draw) weighted sums, so only
-(groups x draws) small buffers are shuffled.  Percentiles then run over the
-few hundred draw values of each group.
+Resampling n rows with replacement is replaced by the Poisson bootstrap over
+blocks.  One pass over the rows sums their error terms into a fixed number of
+random blocks per group; each block then enters draw b with weight
+k ~ Poisson(1), taken from a seeded 64-bit hash of (block, draw).  Results are
+reproducible, and the work of the draws doesn't grow with the rows.  A group
+with fewer rows than blocks is resampled almost row by row.
 """
 
 from __future__ import annotations
@@ -38,12 +37,19 @@ def poisson_weight(row_id: Column, draw: Column, seed: int) -> Column:
     return expr.otherwise(F.lit(len(_poisson1_cdf()))).cast("double")
 
 
+#: Blocks that the rows of a group are summed into before they are resampled.
+BLOCKS = 2_000
+
+
 def _draw_sums(rows: DataFrame, group_cols: list[str], row_id: str, n_boot: int, seed: int, sums: dict[str, Column]) -> DataFrame:
-    expanded = rows.withColumn("_draw", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
-    w = poisson_weight(F.col(row_id), F.col("_draw"), seed)
-    expanded = expanded.withColumn("_w", w)
+    block = F.pmod(F.xxhash64(F.col(row_id), F.lit(seed)), F.lit(BLOCKS))
+    blocks = rows.groupBy(*group_cols, block.alias("_block")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(expr).alias(name) for name, expr in sums.items()]
+    )
+    expanded = blocks.withColumn("_draw", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))))
+    expanded = expanded.withColumn("_w", poisson_weight(F.col("_block"), F.col("_draw"), seed))
     return expanded.groupBy(*group_cols, "_draw").agg(
-        F.sum("_w").alias("_sw"), *[F.sum(F.col("_w") * expr).alias(name) for name, expr in sums.items()]
+        F.sum(F.col("_w") * F.col("_rows")).alias("_sw"), *[F.sum(F.col("_w") * F.col(name)).alias(name) for name in sums]
     )
 
 

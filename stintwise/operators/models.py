@@ -76,7 +76,8 @@ def lasso(label: str, alpha: float = 0.001) -> LinearRegression:
     return LinearRegression(labelCol=label, regParam=alpha, elasticNetParam=1.0, standardization=False, maxIter=500, tol=1e-9)
 
 
-def random_forest(label: str, seed: int = 42, num_trees: int = 200, max_depth: int = 20) -> RandomForestRegressor:
+def random_forest(label: str, seed: int = 42, num_trees: int = 200, max_depth: int = 30) -> RandomForestRegressor:
+    """Forest of trees as deep as Spark allows by default (30 levels)."""
     return RandomForestRegressor(
         labelCol=label, numTrees=num_trees, minInstancesPerNode=2, maxDepth=max_depth, seed=seed,
         featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True, maxBins=64,
@@ -112,15 +113,20 @@ def early_stopping_iterations(
 
     Boosting with a fixed seed is prefix-stable (the first k trees do not
     depend on the total), so the curve is grown by doubling the tree count
-    until the best iteration is followed by ``patience`` worse ones or
-    ``max_trees`` is reached.
+    until it holds the first ``patience`` rounds in a row without improvement,
+    where training stops, or ``max_trees`` is reached.
     """
     n = min(start, max_trees)
     while True:
         model = make(maxIter=n).fit(train)
         curve = list(model.evaluateEachIteration(val, "absolute"))
-        best = min(range(len(curve)), key=curve.__getitem__)
-        if best + patience < len(curve) or n >= max_trees:
+        best = 0
+        for i, mae in enumerate(curve):
+            if mae < curve[best]:
+                best = i
+            elif i - best >= patience:
+                return best + 1, curve[: i + 1]
+        if n >= max_trees:
             return best + 1, curve
         n = min(2 * n, max_trees)
 

@@ -82,37 +82,39 @@ def exact_quantiles(
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     For n non-null values the q-quantile sits at h = (n - 1) q between the
-    order statistics floor(h) and ceil(h).  Rows are numbered with
-    :func:`positions`; only rows at the needed positions meet a small table
-    of targets (one row per group, quantile and bound), so no group is ever
-    gathered in one place.  Groups with no non-null value are absent.
+    order statistics floor(h) and ceil(h).  Equal values are counted first, so
+    a value that fills a third of a group is one row from then on; the distinct
+    values are spread by range and their running counts show which of them
+    holds each position.  No group is ever gathered in one place.
+    Groups with no non-null value are absent.
     Output: the group columns, then one column per quantile in ``names``,
     then (with ``count_col``) the number of non-null values of the group.
     """
     group_cols = list(group_cols)
     names = names or [f"q{i}" for i in range(len(probs))]
+    if count_col and not group_cols:
+        raise ValueError("count_col needs group columns")
     v = F.col(value)
     rows = df.filter(v.isNotNull() & ~F.isnan(v)).select(*group_cols, v.cast("double").alias("_v"))
-    numbered = positions(rows, ["_v"], group_cols, pos_col="_pos", size_col="_n")
-    sizes = numbered.groupBy(*group_cols).agg(F.max("_n").alias("_n"))
-    asked = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(p)).alias("p")) for n, p in zip(names, probs)])
-    want = (
-        sizes.withColumn("_t", F.explode(asked))
-        .withColumn("_h", (F.col("_n") - 1) * F.col("_t.p"))
-        .withColumn("_bound", F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))))
-        .select(*group_cols, F.col("_t.name").alias("_name"), "_h", F.col("_bound").alias("_pos"))
-    )
-    keys = [*group_cols, "_pos"]
-    hit = join_null_safe(want, numbered.select(*keys, "_v"), keys, "inner")
-    lo_v = F.min_by("_v", "_pos")
-    hi_v = F.max_by("_v", "_pos")
-    per = hit.groupBy(*group_cols, "_name").agg(
-        F.first("_h").alias("_h"), F.min("_pos").alias("_lo"), lo_v.alias("_vlo"), hi_v.alias("_vhi")
+    counts = rows.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    parts = checkpointed(counts.orderBy(*group_cols, "_v").withColumn("_pid", F.spark_partition_id()))
+    keys = ["_pid", *group_cols]
+    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*group_cols)
+    earlier = within.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy(*keys).agg(F.sum("_c").alias("_sum")).select(
+        *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"), F.sum("_sum").over(within).alias("_n")
     )
-    q = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    out = per.groupBy(*group_cols).pivot("_name", names).agg(F.first(q))
-    if count_col:
-        if not group_cols:
-            raise ValueError("count_col needs group columns")
-        out = join_null_safe(out, sizes.withColumnRenamed("_n", count_col), group_cols)
-    return out
+    placed = join_null_safe(parts.withColumn("_end", F.sum("_c").over(running)), offsets, keys)
+    end = F.col("_offset") + F.col("_end")
+    aggs = [F.max("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        for name, at in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            aggs.append(F.max(F.when((at < end) & (at >= end - F.col("_c")), F.col("_v"))).alias(f"_{name}{i}"))
+    found = placed.groupBy(*group_cols).agg(*aggs)
+    out = []
+    for i, (name, p) in enumerate(zip(names, probs)):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        out.append((F.col(f"_lo{i}") + (h - F.floor(h)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    return found.select(*group_cols, *out, *([F.col("_n").alias(count_col)] if count_col else []))

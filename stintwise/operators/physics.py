@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions import expressions as X
+from stintwise.operators.joins import join_null_safe
 from stintwise.operators.ordinal import checkpointed
 
-# Largest fuel-rate list that is broadcast to the fuzzy name match; the list
-# is a fixed reference table of a few dozen circuits.
+# Largest fuel-rate list that is broadcast to the fuzzy name match; with a
+# longer one Spark chooses how to join it.
 MAX_FUEL_RATE_ROWS = 10_000
 
 # Largest circuit-name rate table joined to the laps by broadcast; a larger
@@ -28,22 +29,19 @@ def fuel_rate_table(names: DataFrame, rates: DataFrame, name_col: str = "circuit
     Fuzzy: the entry with the smallest ``list_order`` whose lower-cased key
     contains the lower-cased name or is contained in it.  Only distinct
     names meet the rate list, so the theta join is (names x list), never
-    (laps x list); one left join finds exact and fuzzy candidates together
+    (laps x list); one join finds exact and fuzzy candidates together
     and one aggregate ranks them (exact first, then list order).
     """
-    n_rates = rates.count()
-    if n_rates > MAX_FUEL_RATE_ROWS:
-        raise ValueError(f"fuel rate list has {n_rates} rows; expected a small reference table")
-    r = F.broadcast(rates.select("circuit_key", "kg_per_lap", "list_order"))
+    r = rates.select("circuit_key", "kg_per_lap", "list_order")
+    sized = F.broadcast(r) if r.count() <= MAX_FUEL_RATE_ROWS else r
     distinct = names.select(name_col).distinct()
     name = distinct[name_col]
     lname, lkey = F.lower(name), F.lower(r.circuit_key)
     exact = name == r.circuit_key
-    candidates = distinct.join(r, exact | lkey.contains(lname) | lname.contains(lkey), "left")
-    rank = F.when(r.circuit_key.isNotNull(), F.struct(F.when(exact, 0).otherwise(1).alias("e"), r.list_order.alias("o")))
-    return candidates.groupBy(name_col).agg(
-        F.coalesce(F.min_by(r.kg_per_lap, rank), F.lit(X.DEFAULT_FUEL_RATE)).alias("fuel_rate")
-    )
+    candidates = distinct.join(sized, exact | lkey.contains(lname) | lname.contains(lkey))
+    rank = F.struct(F.when(exact, 0).otherwise(1).alias("e"), r.list_order.alias("o"))
+    found = candidates.groupBy(name_col).agg(F.min_by(r.kg_per_lap, rank).alias("fuel_rate"))
+    return join_null_safe(distinct, found, [name_col], "left").fillna(X.DEFAULT_FUEL_RATE, ["fuel_rate"])
 
 
 def add_fuel_load(laps: DataFrame, rates: DataFrame, names: DataFrame | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.joins import join_null_safe
@@ -107,9 +106,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def missing_share(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Percent of nulls per column (one aggregation, then unpivot of one row)."""
+    """Percent of nulls per column, most first (one aggregation, then unpivot of one row)."""
     wide = df.agg(*[(100.0 * F.avg(F.col(c).isNull().cast("double"))).alias(c) for c in cols])
-    return wide.unpivot([], cols, "column_name", "pct_missing")
+    return wide.unpivot([], cols, "column_name", "pct_missing").orderBy(F.desc("pct_missing"), "column_name")
 
 
 def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -123,7 +122,3 @@ def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols
     ])).alias("p")).select("p.*")
     return long.withColumn("any_present", F.col("non_null") > 0)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -13,6 +13,7 @@ from stintwise.operators import metrics
 from stintwise.operators import errors as err_ops
 from stintwise.plans.common import DISTINCT_LAPS_CTE
 from stintwise.sources import tables
+from stintwise.sources.sinks import output_folder
 from stintwise.sources.ingest import distinct_laps
 
 
@@ -26,8 +27,13 @@ def error_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_error_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signed, absolute and percent error per prediction with its lap's slicing columns."""
-    return error_table(spark, data_dir).select(*err_ops.ERROR_TABLE_COLUMNS)
+    """Write the error table as Parquet into a new folder under the checkpoint folder, and read it back.
+
+    It has the signed, absolute and percent error of each prediction with its lap's slicing columns.
+    """
+    path = output_folder(spark, "error-table")
+    err_ops.write_error_table(error_table(spark, data_dir).select(*err_ops.ERROR_TABLE_COLUMNS), path)
+    return spark.read.parquet(path).select(*err_ops.ERROR_TABLE_COLUMNS)
 
 
 ERRORS_CTE = """

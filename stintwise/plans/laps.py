@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise import schemas
 from stintwise.functions.expressions import track_status_flag
 from stintwise.operators import categories, cleaning, physics, sequence
 from stintwise.operators.asof import asof_nearest
@@ -18,8 +21,9 @@ from stintwise.plans.common import (
     clean_with_history,
     feature_rows,
 )
-from stintwise.sources import schedule, tables
-from stintwise.sources.ingest import distinct_laps, ingest_table
+from stintwise.sources import schedule, sinks, tables
+from stintwise.sources.ingest import distinct_laps
+from stintwise.sources.ingest import ingest_raw_laps as publish_laps
 
 LAP_TABLE_COLUMNS = (
     "lap_id, Season, RoundNumber, SessionKey, EventName, Circuit, SessionDate, Driver, DriverNumber, Team, "
@@ -29,8 +33,15 @@ LAP_TABLE_COLUMNS = (
 
 
 def ingest_raw_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published lap table: one row per lap, latest delivery, circuit filled."""
-    return ingest_table(tables.read_laps(spark, data_dir))
+    """Publish the lap table by season into a new folder under the checkpoint folder, and read it back.
+
+    It has one row per lap (the latest delivery) with the circuit filled; the numbers of rows
+    read and written are kept in ``ingest.metadata.json`` beside it.
+    """
+    folder = sinks.output_folder(spark, "lap-table")
+    report = publish_laps(spark, tables.table_path(data_dir, "laps"), f"{folder}/laps.parquet")
+    sinks.write_metadata(spark, asdict(report), f"{folder}/ingest.metadata.json")
+    return spark.read.schema(schemas.LAPS).parquet(report.path).select(*schemas.LAP_COLUMNS)
 
 
 INGEST_RAW_LAPS_SQL = (
@@ -341,8 +352,14 @@ def collapse_rare_categories_with_summary(spark: SparkSession, data_dir: str) ->
 
 
 def collapse_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category values seen on fewer than 50 rows replaced by OTHER, per column."""
-    return collapse_rare_categories_with_summary(spark, data_dir)[0]
+    """Category values seen on fewer than 50 rows replaced by OTHER, per column.
+
+    The number of rare values and of rows replaced per column goes to a new report table under
+    the checkpoint folder.
+    """
+    rows, summary = collapse_rare_categories_with_summary(spark, data_dir)
+    summary.write.parquet(f"{sinks.output_folder(spark, 'rare-categories')}/report.parquet")
+    return rows
 
 
 COLLAPSE_RARE_CATEGORIES_SQL = (

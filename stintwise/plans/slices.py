@@ -266,12 +266,12 @@ def race_series_extract(
         (F.col("Season") == season)
         & (F.coalesce(F.lower("EventName").contains(t), F.lit(False)) | F.coalesce(F.lower("Circuit").contains(t), F.lit(False)))
     )
+    if driver is not None:
+        hits = hits.filter(F.col("Driver") == driver)
     first = hits.agg(F.min(F.struct("Season", "RoundNumber")).alias("r")).collect()[0]["r"]
     if first is None:
-        raise ValueError(f"no race of season {season} matches {text!r}")
+        raise ValueError(f"no race of season {season} matches {text!r}" + (f" with driver {driver!r}" if driver else ""))
     race = hits.filter(F.col("RoundNumber") == first["RoundNumber"])
-    if driver is not None:
-        race = race.filter(F.col("Driver") == driver)
     return race.select("pred_id", *RUN, "RoundNumber", "Driver", "LapNumber", "y_true", "y_pred")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stintwise import schemas
 from stintwise.functions.expressions import fill_circuit, nan_to_null
-from stintwise.sources.sinks import path_exists
+from stintwise.sources.sinks import is_written
 from stintwise.sources.tables import read_laps
 
 
@@ -88,7 +88,7 @@ def ingest_raw_laps(
 ) -> IngestReport:
     """Publish the lap table at ``output_path``, partitioned by ``Season``.
 
-    Skips the build when the output exists unless ``rebuild``; fails when the
+    Skips the build when a committed output exists unless ``rebuild``; fails when the
     feed holds no rows.  The table is rebuilt from the whole feed with one
     row per lap (latest delivery wins), so re-running is idempotent and a
     re-sent lap leaves one row.  Returns rows read and rows written.
@@ -96,7 +96,7 @@ def ingest_raw_laps(
     The write is not repartitioned by season: a season holds a quarter of
     all laps, so each task writes its own file per season instead.
     """
-    if path_exists(spark, output_path) and not rebuild:
+    if is_written(spark, output_path) and not rebuild:
         written = spark.read.schema(schemas.LAPS).parquet(output_path).count()
         return IngestReport(output_path, False, 0, written)
     raw = spark.read.schema(schemas.LAPS).parquet(feed_path)

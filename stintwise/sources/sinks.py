@@ -18,13 +18,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its (Hadoop) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was committed; leftovers of a broken-off one don't count."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` unless a committed write (``_SUCCESS``) is already there.
 
     A failed earlier attempt leaves only hidden ``_temporary`` files, so
     appending is safe; nothing is ever deleted.  Returns whether it wrote.
     """
-    if path_exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+    if is_written(df.sparkSession, path):
         return False
     df.write.mode("append").parquet(path)
     return True
@@ -71,6 +83,14 @@ RUN_LOG = T.StructType(
 )
 
 
+def run_log_folder(spark: SparkSession) -> str:
+    """The run-log table that all runs under one checkpoint folder append to."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir or pass a folder for the run log")
+    return f"{base.rstrip('/')}/run-log"
+
+
 def append_run_log(spark: SparkSession, path: str, *, run_id: str, model: str, params: dict, metrics: list[tuple]) -> None:
     """Append a run's parameters (stringified) and metrics as rows of a Parquet run-log table.
 

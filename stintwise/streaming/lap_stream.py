@@ -5,9 +5,7 @@ Every sink is written by ``foreachBatch`` into one folder per micro-batch
 (``batch_id=N``), skipped when that batch already committed, so a restart
 from the checkpoint neither loses nor duplicates rows.  Keyed results are
 merged on read (latest batch per key), which keeps every batch write
-proportional to the batch, not to the table.  Aggregations keep only
-duplicate-insensitive state (min, max, sets of (lap_id, time) pairs), so
-re-sent laps need no unbounded de-duplication state.
+proportional to the batch, not to the table.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import types as T
 from stintwise import schemas
 from stintwise.functions.expressions import fill_circuit, nan_to_null
 from stintwise.sources.ingest import latest_per_lap
-from stintwise.sources.sinks import path_exists, write_once
+from stintwise.sources.sinks import is_folder, path_exists, write_once
 
 
 @dataclass(frozen=True)
@@ -30,12 +28,13 @@ class StreamPaths:
     output: str
 
 
-def read_lap_stream(spark: SparkSession, folder: str, file_glob: str = "laps.parquet", max_files: int | None = None) -> DataFrame:
-    """The lap feed of ``folder`` as a stream of files, with the declared schema."""
-    r = spark.readStream.schema(schemas.LAPS).option("pathGlobFilter", file_glob)
+def read_lap_stream(spark: SparkSession, folder: str, name: str = "laps.parquet", max_files: int | None = None) -> DataFrame:
+    """The lap feed ``name`` of ``folder``, one file or a folder of part files, as a stream with the declared schema."""
+    r = spark.readStream.schema(schemas.LAPS)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    feed = f"{folder.rstrip('/')}/{name}"
+    return r.parquet(feed) if is_folder(spark, feed) else r.option("pathGlobFilter", name).parquet(folder)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -51,12 +50,6 @@ def _run(stream_writer, available_now: bool = True):
     return q
 
 
-def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest row per key across batch folders."""
-    rest = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    return changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_r")).select(*keys, "_r.*")
-
-
 # ---- upsert -------------------------------------------------------------
 
 
@@ -121,42 +114,11 @@ def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-# ---- keyed running state -------------------------------------------------
-#
-# Running aggregates keep, per key, the set of deliveries (lap_id,
-# ingested_at and the few fields the result needs).  Exact copies collapse
-# in the set, so state per key stays bounded by the laps of one driver or
-# one lap of the field.  The final result resolves each lap to its latest
-# delivery across all keys, so a re-sent lap with changed values counts
-# once, with its latest values.
-
-
-def _deliveries(stream: DataFrame, keys: list[str], fields: dict[str, Column]) -> DataFrame:
-    entry = F.struct(F.col("lap_id"), F.col("ingested_at"), *[c.alias(n) for n, c in fields.items()])
-    return stream.groupBy(*keys).agg(F.collect_set(entry).alias("deliveries"))
-
-
-def _start_keyed(state: DataFrame, paths: StreamPaths, available_now: bool):
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(lambda df, bid: write_once(df.withColumn("batch_id", F.lit(bid)), _batch_path(paths.output, bid)))
-    )
-    return _run(writer, available_now)
-
-
-def _resolved_laps(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Latest state per key, exploded to deliveries, then the latest delivery per lap_id."""
-    state = _latest(spark.read.parquet(output), keys)
-    d = state.select(*keys, F.explode("deliveries").alias("d"))
-    fields = [c for c in d.select("d.*").columns if c not in ("lap_id", "ingested_at")]
-    latest = d.groupBy(F.col("d.lap_id").alias("lap_id")).agg(
-        F.max_by(F.struct(*keys, *[F.col(f"d.{f}").alias(f) for f in fields]), F.col("d.ingested_at")).alias("_r")
-    )
-    return latest.select("lap_id", "_r.*")
-
-
 # ---- live leaderboard ---------------------------------------------------
+#
+# The board and the field pace are read from the upserted lap table, so a
+# re-sent lap counts once, with its latest values, and the stream itself
+# keeps no state per driver or lap.
 
 
 def valid_lap_time() -> Column:
@@ -168,17 +130,8 @@ def valid_lap_time() -> Column:
 BOARD_KEYS = ["SessionKey", "Driver"]
 
 
-def leaderboard_state(stream: DataFrame) -> DataFrame:
-    """Per (session, driver): the set of deliveries with lap number and valid time."""
-    return _deliveries(stream, BOARD_KEYS, {"LapNumber": F.col("LapNumber"), "valid_time": valid_lap_time()})
-
-
-def start_leaderboard(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    return _start_keyed(leaderboard_state(stream), paths, available_now)
-
-
 def read_leaderboard(spark: SparkSession, output: str) -> DataFrame:
-    laps = _resolved_laps(spark, output, BOARD_KEYS)
+    laps = read_lap_table(spark, output).withColumn("valid_time", valid_lap_time())
     board = laps.groupBy(*BOARD_KEYS).agg(
         F.count_distinct(F.when(F.col("LapNumber") > 0, F.col("LapNumber"))).alias("laps"),
         F.max("LapNumber").alias("last_lap"),
@@ -195,16 +148,7 @@ def read_leaderboard(spark: SparkSession, output: str) -> DataFrame:
 PACE_KEYS = ["SessionKey", "LapNumber"]
 
 
-def field_pace_state(stream: DataFrame) -> DataFrame:
-    """Per (session, lap number): the set of deliveries with their lap time."""
-    return _deliveries(stream, PACE_KEYS, {"t": nan_to_null("LapTimeSeconds")})
-
-
-def start_field_pace(stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    return _start_keyed(field_pace_state(stream), paths, available_now)
-
-
 def read_field_pace(spark: SparkSession, output: str) -> DataFrame:
     """n and exact median lap time per (session, lap number > 0); groups hold one field lap."""
-    laps = _resolved_laps(spark, output, PACE_KEYS).filter(F.col("LapNumber") > 0)
-    return laps.groupBy(*PACE_KEYS).agg(F.count("t").alias("n"), F.median("t").alias("median_time"))
+    laps = read_lap_table(spark, output).filter(F.col("LapNumber") > 0)
+    return laps.groupBy(*PACE_KEYS).agg(F.count("LapTimeSeconds").alias("n"), F.median("LapTimeSeconds").alias("median_time"))
