@@ -38,6 +38,9 @@ class NearDuplicateConfig:
     seed: int = 5
 
 
+#: Documents of a band that all others of the band are compared with first.
+LEADS = 6
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Letters and digits; other ASCII characters part words.
@@ -124,14 +127,16 @@ class WeightedShingles:
         if not len(shingles):
             return []
         log_w, picked = np.log(weights).astype(np.float32), []
-        for k in self.multipliers:
-            x = (shingles * k) >> np.uint64(48)
-            r = self.r[x]
-            t = np.floor(log_w / r + self.beta[x])
+        step = max(1, (1 << 16) // len(shingles))
+        for at in range(0, len(self.multipliers), step):
+            x = (shingles * self.multipliers[at : at + step, None]) >> np.uint64(48)
+            r, beta = self.r[x], self.beta[x]
+            t = np.floor(log_w / r + beta)
             # ln a = ln c - r (t - beta) - r: the least one is the sample.
-            best = int(np.argmin(self.log_c[x] - r * (t - self.beta[x] + 1)))
-            picked.append(shingles[best] + np.uint64(int(t[best]) & 0xFFFFFFFF) * _ODD)
-        keys = np.array(picked, dtype=np.uint64).reshape(self.cfg.bands, self.cfg.samples)
+            best = np.argmin(self.log_c[x] - r * (t - beta + 1), axis=1)
+            level = t[np.arange(len(best)), best].astype(np.int64).astype(np.uint64)
+            picked.append(shingles[best] + level * _ODD)
+        keys = np.concatenate(picked).reshape(self.cfg.bands, self.cfg.samples)
         out = np.arange(1, self.cfg.bands + 1, dtype=np.uint64)
         for column in keys.T:
             out = _mix(out * _ODD + column)
@@ -176,8 +181,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
     included, link only with equal texts, null counting as empty.  Rows without an id are left out;
     of repeated ids with different texts, each links its id to others.
 
-    Equal texts are compared once.  In each band, all documents are first compared with one of
-    them, which links a group of any size in as many comparisons as it has members; documents that
+    Equal texts are compared once.  In each band, all documents are first compared with a few of
+    them, which links a group of any size in comparisons proportional to its members; documents that
     then still are in other components than most of their band's are compared with all of these.
     """
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -196,9 +201,11 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
     copies = members.filter("doc_id <> rep").select(F.col("doc_id").alias("u"), F.col("rep").alias("v"))
 
     keyed = reps.select("rep", F.explode("bands").alias("band"))
-    bands = keyed.groupBy("band").agg(F.min("rep").alias("lead"), F.max("rep").alias("last")).filter("lead <> last").select("band", "lead")
+    leads = F.array_distinct(F.array(F.min("rep"), *[F.min_by("rep", F.xxhash64("rep", F.lit(k))) for k in range(1, LEADS)]))
+    bands = keyed.groupBy("band").agg(leads.alias("leads"), F.count("*").alias("size")).filter("size > 1").select("band", "leads")
     crowded = checkpointed(keyed.join(bands, "band"))
-    led = checkpointed(verified(texts, crowded.filter("rep <> lead").select(F.col("lead").alias("a"), F.col("rep").alias("b")).distinct(), model, cfg))
+    led = crowded.select("rep", F.explode("leads").alias("lead")).filter("rep <> lead")
+    led = checkpointed(verified(texts, led.select(F.least("lead", "rep").alias("a"), F.greatest("lead", "rep").alias("b")).distinct(), model, cfg))
     first = connected_components(led.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     # Bands whose documents aren't one component yet: those outside the largest component meet all others.
@@ -206,8 +213,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
     mixed = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
     open_bands = checkpointed(placed.join(mixed.filter("parts > 1").drop("parts"), "band"))
     few = open_bands.filter("component <> main").select("band", F.col("rep").alias("a"), F.col("component").alias("ca"))
-    every = open_bands.select("band", F.col("rep").alias("b"), F.col("component").alias("cb"), "main", "lead")
-    pairs = few.join(every, "band").filter("ca <> cb and a <> lead and b <> lead and (cb = main or a < b)")
+    every = open_bands.select("band", F.col("rep").alias("b"), F.col("component").alias("cb"), "main", "leads")
+    pairs = few.join(every, "band").filter("ca <> cb and (cb = main or a < b) and not array_contains(leads, a) and not array_contains(leads, b)")
     more = verified(texts, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), model, cfg)
 
     links = first.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more.select("a", "b")).union(copies)
