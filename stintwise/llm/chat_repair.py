@@ -8,8 +8,9 @@ automaton finds the cheapest combination.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ ROLES = ("", "system", "user", "assistant")
 #: Turns that may follow each state.
 FOLLOWS = {0: (1, 2), 1: (2,), 2: (3,), 3: (2,)}
 #: Cost of joining the turn before, of putting in an empty turn, and of another role; unknown roles are cheap to name.
-MERGE, INSERT, RELABEL, NAME = 1.0, 1.6, 2.5, 0.5
-#: Turns of one chat that are decided together.
+#: Whole numbers, so that equal costs compare as equal.
+MERGE, INSERT, RELABEL, NAME = 10, 16, 25, 5
+#: Turns that are decided together.
 CHUNK = 2_000
 
 
@@ -43,30 +45,52 @@ def _steps() -> list[tuple[int, int, int, tuple[int, ...]]]:
 STEPS = _steps()
 
 
+def _moves() -> list[list[tuple[int, int, int]]]:
+    """For each state the cheapest step into it from every other: (from state, cost, place in STEPS), by place."""
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for k, (s, t, merged, between) in enumerate(STEPS):
+        best[s, t] = min(best.get((s, t), (math.inf, k)), (MERGE * merged + INSERT * len(between), k))
+    return [sorted(((s, c, k) for (s, to), (c, k) in best.items() if to == t), key=lambda m: m[2]) for t in range(len(ROLES))]
+
+
+MOVES = _moves()
+
+
 def role_costs(role: str | None) -> list[float]:
     """Cost of reading a turn as each state's role."""
     known = (role or "").strip().lower()
-    return [np.inf] + [0.0 if known == r else RELABEL if known in ROLES[1:] else NAME for r in ROLES[1:]]
+    return [math.inf] + [0 if known == r else RELABEL if known in ROLES[1:] else NAME for r in ROLES[1:]]
 
 
-def forward(roles: list[str | None], start: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def forward(roles: list[str | None], start: list[float]) -> tuple[list[float], list[list[int]]]:
     """Least cost of each state after the turns, and the step taken into it at each turn; ties take the first step."""
-    cost, taken = start, []
+    cost, taken, known = start, [], {r: role_costs(r) for r in set(roles)}
     for role in roles:
-        own, after, by = role_costs(role), np.full(4, np.inf), np.full(4, -1)
-        for k, (s, t, merged, between) in enumerate(STEPS):
-            c = cost[s] + own[t] + MERGE * merged + INSERT * len(between)
-            if c < after[t]:
-                after[t], by[t] = c, k
+        own, after, by = known[role], [math.inf] * 4, [-1] * 4
+        for t in (1, 2, 3):
+            least = math.inf
+            for s, c, k in MOVES[t]:
+                if cost[s] + c < least:
+                    least, by[t] = cost[s] + c, k
+            after[t] = least + own[t]
         cost = after
         taken.append(by)
     return cost, taken
 
 
-def repaired(roles: list[str | None], start: int, end: int) -> list[tuple[int, int, tuple[int, ...]]]:
-    """The cheapest (role, merged, turns put in before) of each turn from state ``start`` to ``end``."""
-    _, taken = forward(roles, np.where(np.arange(4) == start, 0.0, np.inf))
-    out = []
+def _at(state: int) -> list[float]:
+    return [0 if s == state else math.inf for s in range(4)]
+
+
+def _cheapest_end(cost: list[float]) -> int:
+    """The last state, given what is then still missing: a question and its answer, an answer, or nothing."""
+    return min(range(4), key=lambda s: cost[s] + INSERT * (2, 2, 1, 0)[s])
+
+
+def repaired(roles: list[str | None], start: int = 0, end: int | None = None) -> list[tuple[int, int, tuple[int, ...]]]:
+    """The cheapest (role, merged, turns put in before) of each turn from state ``start`` to ``end``, by default the best."""
+    cost, taken = forward(roles, _at(start))
+    end, out = _cheapest_end(cost) if end is None else end, []
     for by in reversed(taken):
         s, t, merged, between = STEPS[by[end]]
         out.append((t, merged, between))
@@ -74,6 +98,12 @@ def repaired(roles: list[str | None], start: int, end: int) -> list[tuple[int, i
     return out[::-1]
 
 
+def _runs(chats: list) -> list[tuple[int, int]]:
+    """First and past-last row of each chat in sorted rows."""
+    cuts = [i for i in range(1, len(chats)) if chats[i] != chats[i - 1]]
+    return list(zip([0, *cuts], [*cuts, len(chats)]))
+
+
 def _open(role: int) -> str:
     return f"<|{ROLES[role]}|>\n"
 
@@ -87,9 +117,9 @@ def repair_chats(turns: DataFrame, *, chat: str = "conv_id", turn: str = "turn",
     turns stay and are merged.  A null chat is one of its own; a null text is an empty turn; a role
     that is null or unknown is named by its place.
 
-    Turns are spread by range, so one very long chat fills many tasks.  It is decided in chunks:
-    each yields its least cost between any two states, only these small tables meet per chat,
-    and each chunk is then repaired between the states chosen for it.
+    Turns are spread by range and decided in chunks, which hold many short chats or a part of a long
+    one.  A chat that may go on in another chunk yields its part's least cost between any two
+    states; only these small tables meet per chat and say in which states its parts begin and end.
     """
     cols = [F.col(chat).alias("chat"), F.col(turn).cast("long").alias("turn"), F.col(role).cast("string").alias("role"), F.col(text).cast("string").alias("text")]
     order = ["chat", "turn", "role", "text"]
@@ -99,51 +129,50 @@ def repair_chats(turns: DataFrame, *, chat: str = "conv_id", turn: str = "turn",
     place = F.monotonically_increasing_id()
     rows = checkpointed(spread.withColumn("place", place).withColumn("chunk", F.floor(F.col("place") / CHUNK)))
 
-    def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        costs = [forward(rows["role"].tolist(), np.where(np.arange(4) == s, 0.0, np.inf))[0] for s in range(4)]
-        return pd.DataFrame({"chat": [rows["chat"].iloc[0]], "chunk": [rows["chunk"].iloc[0]], "first": [rows["place"].iloc[0]], "costs": [np.concatenate(costs)]})
-
-    def choose(chunks: pd.DataFrame) -> pd.DataFrame:
-        chunks = chunks.sort_values("chunk")
-        cost, back = np.array([0.0, np.inf, np.inf, np.inf]), []
-        for table in chunks["costs"]:
-            total = cost[:, None] + np.asarray(table).reshape(4, 4)
-            back.append(total.argmin(axis=0))
-            cost = total.min(axis=0)
-        # What is missing after the last turn: a question and its answer, an answer, or nothing.
-        end = int(np.argmin(cost + INSERT * np.array([2, 2, 1, 0])))
-        ends = [end]
-        for by in reversed(back[1:]):
-            ends.append(int(by[ends[-1]]))
-        ends.reverse()
-        return chunks.assign(start=[0, *ends[:-1]], end=ends, last=[False] * (len(ends) - 1) + [True])[["chat", "chunk", "start", "end", "last", "first"]].assign(
-            begun=int(chunks["first"].iloc[0])
-        )
-
-    def render(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        steps = repaired(rows["role"].tolist(), int(rows["start"].iloc[0]), int(rows["end"].iloc[0]))
-        actions, pieces = [], []
-        for i, ((t, merged, between), given, words) in enumerate(zip(steps, rows["role"], rows["text"])):
-            known = (given or "").strip().lower()
-            actions.append("merge" if merged else "keep" if known == ROLES[t] else "relabel" if known in ROLES[1:] else "name")
-            piece = "".join(_open(b) + "\n" for b in between)
-            pieces.append(piece + ("" if merged else _open(t)) + (words or "") + "\n")
-        if rows["last"].iloc[0]:
-            state = steps[-1][0]
-            pieces[-1] += {1: _open(2) + "\n" + _open(3) + "\n", 2: _open(3) + "\n"}.get(state, "")
-        return pd.DataFrame(
-            {"chat": rows["chat"], "position": rows["place"], "turn": rows["turn"].astype("Int64"), "role": [ROLES[s[0]] for s in steps],
-             "action": actions, "inserted": [len(s[2]) for s in steps], "rendered": pieces}
-        )
-
-    # Chunks of whole chats that share a chunk number stay apart, as chats are part of the key.
-    chunks = rows.select("chat", "chunk", "place", "role").groupBy("chat", "chunk").applyInPandas(summarise, f"chat {kind}, chunk long, first long, costs array<double>")
-    chosen = chunks.groupBy("chat").applyInPandas(choose, f"chat {kind}, chunk long, start int, end int, last boolean, first long, begun long")
-    chosen = chosen.select(F.col("chat").alias("_chat"), F.col("chunk").alias("_chunk"), "start", "end", "last")
-    decided = rows.join(chosen, rows["chat"].eqNullSafe(chosen["_chat"]) & (rows["chunk"] == chosen["_chunk"])).drop("_chat", "_chunk")
-    out = decided.groupBy("chat", "chunk").applyInPandas(
+    def summarise(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        roles, runs = rows["role"].to_pylist(), _runs(rows["chat"].to_pylist())
+        edge = sorted({runs[0], runs[-1]})
+        costs = [[c for s in range(4) for c in forward(roles[a:b], _at(s))[0]] for a, b in edge]
+        own = rows.select(["chat", "chunk"]).take([a for a, _ in edge])
+        return own.append_column("costs", pa.array(costs, pa.list_(pa.float64())))
+
+    def choose(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("chunk")
+        cost, back = _at(0), []
+        for table in parts["costs"].to_pylist():
+            total = [[cost[s] + table[4 * s + t] for s in range(4)] for t in range(4)]
+            back.append([row.index(min(row)) for row in total])
+            cost = [min(row) for row in total]
+        states = [_cheapest_end(cost)]
+        for by in reversed(back):
+            states.append(by[states[-1]])
+        states.reverse()
+        last = [False] * (len(back) - 1) + [True]
+        fields = {"start": pa.array(states[:-1], pa.int32()), "end": pa.array(states[1:], pa.int32()), "last": pa.array(last)}
+        return pa.table({"chat": parts["chat"], "chunk": parts["chunk"], **fields})
+
+    def render(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        given, words, chats = (rows[c].to_pylist() for c in ("role", "text", "chat"))
+        fixed = {p["chat"]: (p["start"], p["end"], p["last"]) for p in parts.to_pylist()}
+        roles, actions, inserted, pieces = [], [], [], []
+        for a, b in _runs(chats):
+            start, end, last = fixed.get(chats[a], (0, None, True))
+            for (t, merged, between), role, body in zip(repaired(given[a:b], start, end), given[a:b], words[a:b]):
+                known = (role or "").strip().lower()
+                roles.append(ROLES[t])
+                actions.append("merge" if merged else "keep" if known == ROLES[t] else "relabel" if known in ROLES[1:] else "name")
+                inserted.append(len(between))
+                pieces.append("".join(_open(s) + "\n" for s in between) + ("" if merged else _open(t)) + (body or "") + "\n")
+            if last:
+                pieces[-1] += "".join(_open(s) + "\n" for s in range(ROLES.index(roles[-1]) + 1, 4))
+        made = {"role": pa.array(roles, pa.string()), "action": pa.array(actions, pa.string()), "inserted": pa.array(inserted, pa.int32()), "rendered": pa.array(pieces, pa.string())}
+        return pa.table({"chat": rows["chat"], "position": rows["place"], "turn": rows["turn"], **made})
+
+    parts = rows.select("chat", "chunk", "place", "role").groupBy("chunk").applyInArrow(summarise, f"chat {kind}, chunk long, costs array<double>")
+    chosen = parts.groupBy("chat").applyInArrow(choose, f"chat {kind}, chunk long, start int, end int, last boolean")
+    out = rows.groupBy("chunk").cogroup(chosen.groupBy("chunk")).applyInArrow(
         render, f"chat {kind}, position long, turn long, role string, action string, inserted int, rendered string"
     )
     return out.withColumnRenamed("chat", chat)
