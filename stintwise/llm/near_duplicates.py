@@ -40,6 +40,8 @@ class NearDuplicateConfig:
 
 #: Documents of a band that all others of the band are compared with first.
 LEADS = 6
+#: Documents, and bytes of text, on each side of a block of comparisons, about.
+BLOCK, BLOCK_BYTES = 256, 8 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -148,6 +150,19 @@ class WeightedShingles:
         common = np.minimum(a[1][i], b[1][j]).sum()
         return float(common / max(a[1].sum() + b[1].sum() - common, 1e-12))
 
+    def similarities(self, ones: list[tuple[np.ndarray, np.ndarray]], others: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each of ``ones``, its weighted Jaccard similarity to all of ``others``."""
+        shingles, place = np.unique(np.concatenate([s for s, _ in others]), return_inverse=True)
+        weights, owner = np.concatenate([w for _, w in others]), np.repeat(np.arange(len(others)), [len(w) for _, w in others])
+        sums = np.bincount(owner, weights, len(others))
+        for s, w in ones:
+            at = np.minimum(np.searchsorted(shingles, s), len(shingles) - 1)
+            known = shingles[at] == s
+            mine = np.zeros(len(shingles))
+            mine[at[known]] = w[known]
+            common = np.bincount(owner, np.minimum(mine[place], weights), len(others))
+            yield common / np.maximum(w.sum() + sums - common, 1e-12)
+
 
 def weighted_shingles(docs: DataFrame, cfg: NearDuplicateConfig) -> WeightedShingles:
     """Word weights from the document frequencies over all texts."""
@@ -183,7 +198,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
 
     Equal texts are compared once.  In each band, all documents are first compared with a few of
     them, which links a group of any size in comparisons proportional to its members; documents that
-    then still are in other components than most of their band's are compared with all of these.
+    then still are in other components than most of their band's are compared with all of these, in
+    blocks, so that a text is sent once for each block and not for each pair.
     """
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     model = share(docs, weighted_shingles(texts, cfg))
@@ -194,9 +210,9 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
             yield pa.array([own.bands(t.as_py()) for t in batch], pa.list_(pa.int64()))
 
     signed = checkpointed(
-        texts.select("doc_id", F.xxhash64("text").alias("h1"), F.crc32(F.col("text").cast("binary")).alias("h2"), F.arrow_udf(sign, "array<long>")("text").alias("bands"))
+        texts.select("doc_id", F.xxhash64("text").alias("h1"), F.crc32(F.col("text").cast("binary")).alias("h2"), F.octet_length("text").alias("bytes"), F.arrow_udf(sign, "array<long>")("text").alias("bands"))
     )
-    reps = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
+    reps = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes"))
     members = signed.select("doc_id", "h1", "h2").join(reps.select("h1", "h2", "rep"), ["h1", "h2"]).select("doc_id", "rep")
     copies = members.filter("doc_id <> rep").select(F.col("doc_id").alias("u"), F.col("rep").alias("v"))
 
@@ -212,10 +228,8 @@ def near_duplicates(docs: DataFrame, cfg: NearDuplicateConfig = NearDuplicateCon
     placed = crowded.join(first.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = placed.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
     open_bands = checkpointed(placed.join(mixed.filter("parts > 1").drop("parts"), "band"))
-    few = open_bands.filter("component <> main").select("band", F.col("rep").alias("a"), F.col("component").alias("ca"))
-    every = open_bands.select("band", F.col("rep").alias("b"), F.col("component").alias("cb"), "main", "leads")
-    pairs = few.join(every, "band").filter("ca <> cb and (cb = main or a < b) and not array_contains(leads, a) and not array_contains(leads, b)")
-    more = verified(texts, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), model, cfg)
+    rest = open_bands.filter("not array_contains(leads, rep)").select("band", "rep", "component", (F.col("component") == F.col("main")).alias("in_main"))
+    more = linked_in_blocks(texts, rest.join(reps.select("rep", "bands", "bytes"), "rep"), model, cfg)
 
     links = first.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more.select("a", "b")).union(copies)
     classes = connected_components(links)
@@ -245,6 +259,64 @@ def verified(texts: DataFrame, pairs: DataFrame, model, cfg: NearDuplicateConfig
     return both.withColumn("similarity", similarity).filter(F.col("similarity") >= cfg.similarity).select("a", "b")
 
 
+def linked_in_blocks(texts: DataFrame, rest: DataFrame, model, cfg: NearDuplicateConfig) -> DataFrame:
+    """Pairs (a, b) of ids that share a band, are in different components and have similar enough texts.
+
+    ``rest`` has band, rep, component, in_main (whether that is the band's largest component), bands
+    and bytes.  A band is a grid: its documents outside the largest component by all its documents,
+    cut into blocks of bounded size that are compared apart from each other.
+    """
+
+    def cuts(where: Column) -> Column:
+        bytes_in = F.coalesce(F.sum(F.when(where, F.col("bytes"))), F.lit(0))
+        return F.greatest(F.ceil(F.count_if(where) / BLOCK), F.ceil(bytes_in / BLOCK_BYTES)).cast("int")
+
+    grid = rest.groupBy("band").agg(cuts(~F.col("in_main")).alias("rows"), cuts(F.lit(True)).alias("columns")).filter("rows > 0")
+    placed = rest.join(grid, "band")
+    what = ["band", "rep", "component", "in_main", "bands"]
+
+    def side(rows: DataFrame, number: int, own: str, other: str) -> DataFrame:
+        at = F.pmod(F.xxhash64("rep"), F.col(own)).cast("int").alias(own)
+        return rows.select(*what, F.lit(number).alias("side"), at, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+    blocks = side(placed.filter("not in_main"), 0, "rows", "columns").unionByName(side(placed, 1, "columns", "rows"))
+    cell = ["band", "rows", "columns"]
+    sent = blocks.join(texts.withColumnRenamed("doc_id", "rep"), "rep").select(*cell, "side", "rep", "component", "in_main", "bands", "text")
+
+    def links(own: WeightedShingles, band: int, ones: list, others: list) -> Iterator[tuple]:
+        if not ones or not others:
+            return
+        (ids, parts, _, keys, sets), (ids_2, parts_2, main, keys_2, sets_2) = zip(*ones), zip(*others)
+        ids_2, keys, keys_2 = np.array(ids_2), np.array(keys), np.array(keys_2)
+        for i, similarity in enumerate(own.similarities(sets, sets_2)):
+            # Each pair counts once: in the first band it shares, and from one of its sides.
+            first = keys[i][np.argmax(keys_2 == keys[i], axis=1)] == band
+            fresh = first & (np.array(parts_2) != parts[i]) & (np.array(main) | (ids_2 > ids[i]))
+            yield from ((ids[i], others[j][0]) for j in np.flatnonzero(fresh & (similarity >= cfg.similarity)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, last, sides, kind = model.value, None, ([], []), None
+
+        def found() -> pa.RecordBatch:
+            pairs = list(links(own, last[0], *sides))
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], kind) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            kind = batch.schema.field("rep").type
+            plain = zip(*(batch.column(c).to_pylist() for c in (*cell, "side", "rep", "component", "in_main", "bands")))
+            for (band, row, column, number, *about), text in zip(plain, batch.column("text")):
+                if last != (band, row, column):
+                    if last:
+                        yield found()
+                    last, sides = (band, row, column), ([], [])
+                sides[number].append((*about, own.weigh(text.as_py())))
+        if last:
+            yield found()
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return sent.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -70,6 +71,24 @@ def test_near_duplicates_are_one_class_each(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_blocks_find_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    rng = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(w if rng.random() > 0.01 else f"x{rng.integers(10**6)}" for w in base) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cfg = near_duplicates.NearDuplicateConfig()
+    model = near_duplicates.weighted_shingles(docs, cfg)
+    sent = pickle.loads(pickle.dumps(model))
+    sets = [sent.weigh(t) for t in texts]
+    # Documents 0 to 9 are one component; all share the bands 5 and 6, where a pair must count once.
+    rows = [(band, i, 0 if i < 10 else i, i < 10, [5, 6], len(t)) for i, t in enumerate(texts) for band in (5, 6)]
+    rest = spark.createDataFrame(rows, "band long, rep long, component long, in_main boolean, bands array<long>, bytes int")
+    found = [tuple(sorted(r)) for r in near_duplicates.linked_in_blocks(docs, rest, common.share(docs, model), cfg).collect()]
+    expected = {(i, j) for j in range(10, 40) for i in range(j) if sent.similarity(sets[i], sets[j]) >= cfg.similarity}
+    assert len(found) == len(set(found)) and set(found) == expected and 50 < len(expected) < 700
+
+
 def test_sample_agreement_follows_weighted_similarity():
     cfg = near_duplicates.NearDuplicateConfig(bands=400, samples=1)
     model = near_duplicates.WeightedShingles(cfg, np.zeros(0, dtype=np.uint64), np.zeros(0))
