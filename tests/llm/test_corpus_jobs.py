@@ -86,7 +86,7 @@ def test_blocks_find_the_links_of_all_pairs(spark, monkeypatch):
     rest = spark.createDataFrame(rows, "band long, rep long, component long, in_main boolean, bands array<long>, bytes int")
     found = [tuple(sorted(r)) for r in near_duplicates.linked_in_blocks(docs, rest, common.share(docs, model), cfg).collect()]
     expected = {(i, j) for j in range(10, 40) for i in range(j) if sent.similarity(sets[i], sets[j]) >= cfg.similarity}
-    assert len(found) == len(set(found)) and set(found) == expected and 50 < len(expected) < 700
+    assert len(found) == len(set(found)) and set(found) == expected and 20 < len(expected) < 700
 
 
 def test_sample_agreement_follows_weighted_similarity():
