@@ -77,10 +77,13 @@ def lasso(label: str, alpha: float = 0.001) -> LinearRegression:
 
 
 def random_forest(label: str, seed: int = 42, num_trees: int = 200, max_depth: int = 30) -> RandomForestRegressor:
-    """Forest of trees as deep as Spark allows by default (30 levels)."""
+    """Forest of trees as deep as Spark allows by default (30 levels).
+
+    Rows remember their node in each tree, which saves sending deep trees to the executors at each level.
+    """
     return RandomForestRegressor(
         labelCol=label, numTrees=num_trees, minInstancesPerNode=2, maxDepth=max_depth, seed=seed,
-        featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True, maxBins=64,
+        featureSubsetStrategy="onethird", subsamplingRate=1.0, bootstrap=True, maxBins=64, cacheNodeIds=True,
     )
 
 
