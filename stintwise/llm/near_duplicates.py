@@ -1,8 +1,9 @@
 """Near-duplicate documents by improved consistent weighted sampling.
 
 A document is a weighted set of five-word shingles.  A shingle weighs its count times the mean
-inverse document frequency of its words, so stock phrases count less.  Consistent samples of
-the sets agree as often as the sets' weighted Jaccard similarity; documents that agree on a whole
+inverse document frequency of its words, so stock phrases count less.  A large group of copies
+counts about once in these frequencies, so a pair's similarity doesn't depend on how many more
+copies there are.  Consistent samples of the sets agree as often as the sets' weighted Jaccard similarity; documents that agree on a whole
 band of samples are candidates, and only those whose exact weighted similarity is high enough
 are linked.
 """
@@ -43,11 +44,17 @@ LEADS = 6
 #: Documents, and bytes of text, on each side of a block of comparisons, about.
 BLOCK, BLOCK_BYTES = 256, 8 << 20
 
+#: Bands of unweighted samples that show large groups of copies, before words have weights.
+PLAIN_BANDS, PLAIN_SAMPLES = 8, 4
+#: A document without copies counts as this many units, so that shares of documents add up exactly.
+UNIT = 1 << 24
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Letters and digits; other ASCII characters part words.
 _WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _BYTE = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PLAIN = np.random.default_rng(29).integers(1, 1 << 63, (PLAIN_BANDS * PLAIN_SAMPLES, 1), dtype=np.uint64) | np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,6 +62,23 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _band_keys(samples: np.ndarray) -> np.ndarray:
+    """One key per row of samples."""
+    out = np.arange(1, len(samples) + 1, dtype=np.uint64)
+    for column in samples.T:
+        out = _mix(out * _ODD + column)
+    return out.astype(np.int64)
+
+
+def plain_bands(shingles: np.ndarray) -> np.ndarray:
+    """One key per band of samples that agree as often as the sets' plain Jaccard similarity."""
+    if not len(shingles):
+        return np.zeros(0, dtype=np.int64)
+    step = max(1, (1 << 16) // len(shingles))
+    least = [(shingles * _PLAIN[at : at + step]).min(axis=1) for at in range(0, len(_PLAIN), step)]
+    return _band_keys(np.concatenate(least).reshape(PLAIN_BANDS, PLAIN_SAMPLES))
+
+
 class Shingler:
     """Hashes of words and of runs of words, from sums of byte values times powers of an odd number."""
 
@@ -138,11 +162,7 @@ class WeightedShingles:
             best = np.argmin(self.log_c[x] - r * (t - beta + 1), axis=1)
             level = t[np.arange(len(best)), best].astype(np.int64).astype(np.uint64)
             picked.append(shingles[best] + level * _ODD)
-        keys = np.concatenate(picked).reshape(self.cfg.bands, self.cfg.samples)
-        out = np.arange(1, self.cfg.bands + 1, dtype=np.uint64)
-        for column in keys.T:
-            out = _mix(out * _ODD + column)
-        return out.astype(np.int64).tolist()
+        return _band_keys(np.concatenate(picked).reshape(self.cfg.bands, self.cfg.samples)).tolist()
 
     def similarity(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
         """Weighted Jaccard similarity: shared weight over united weight."""
@@ -164,27 +184,54 @@ class WeightedShingles:
             yield common / np.maximum(w.sum() + sums - common, 1e-12)
 
 
+def crowded_bands(texts: DataFrame, least: float, cfg: NearDuplicateConfig) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the plain bands that at least ``least`` texts share, and how many share each."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in batches:
+            keys = [plain_bands(shingler.hashes(t.as_py(), cfg.words)[1]) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys]))], ["band"])
+
+    sizes = texts.mapInArrow(sign, "band long").groupBy("band").count().filter(F.col("count") >= max(least, 2)).toPandas().sort_values("band")
+    return sizes["band"].to_numpy(np.int64), sizes["count"].to_numpy(np.int64)
+
+
 def weighted_shingles(docs: DataFrame, cfg: NearDuplicateConfig) -> WeightedShingles:
-    """Word weights from the document frequencies over all texts."""
-    share(docs)
+    """Word weights from the document frequencies over all texts, in which a large group of copies counts about once.
+
+    A text counts as one over the size of its largest band.  Bands with less than a tenth of the
+    documents that make a word frequent are too small to matter, which bounds the number of the others.
+    """
+    texts = docs.select("text").dropna()
+    crowded = share(docs, crowded_bands(texts, cfg.frequent / 10 * texts.count(), cfg))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler, (bands, sizes) = Shingler(), crowded.value
         for batch in batches:
-            own, size = [], 0
+            own, units, size = [], [], 0
             for t in [*batch.column(0), None]:
                 if t is not None:
-                    own.append(np.unique(shingler.hashes(t.as_py(), 1)[0]))
+                    words, runs = shingler.hashes(t.as_py(), cfg.words)
+                    found = sizes[:0]
+                    if len(bands):
+                        keys = plain_bands(runs)
+                        at = np.minimum(np.searchsorted(bands, keys), len(bands) - 1)
+                        found = sizes[at[bands[at] == keys]]
+                    own.append(np.unique(words))
+                    units.append(max(UNIT // int(found.max(initial=1)), 1))
                     size += len(own[-1])
                 if own and (t is None or size > 4_000_000):
-                    words, n = np.unique(np.concatenate(own), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
-                    own, size = [], 0
-
-    texts = docs.select("text").dropna()
-    total = texts.count()
-    seen = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    often = seen.filter(F.col("n") >= max(cfg.frequent * total, 2)).toPandas()
+                    words, place = np.unique(np.concatenate(own), return_inverse=True)
+                    n = np.bincount(place, np.repeat(units, [len(w) for w in own]), len(words)).astype(np.int64)
+                    # The row without a word has the number of documents.
+                    absent = np.arange(len(words) + 1) == len(words)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.append(words.astype(np.int64), 0), mask=absent), pa.array(np.append(n, sum(units)))], ["word", "n"])
+                    own, units, size = [], [], 0
+
+    seen = checkpointed(texts.mapInArrow(count, "word long, n long").groupBy("word").agg((F.sum("n") / UNIT).alias("n")))
+    total = next((r.n for r in seen.filter("word is null").collect()), 1.0)
+    often = seen.filter("word is not null").filter(F.col("n") >= max(cfg.frequent * total, 2)).toPandas()
     idf = np.log(max(total, 1) / often["n"].to_numpy(float)) / -np.log(cfg.frequent)
     return WeightedShingles(cfg, often["word"].to_numpy(np.int64).astype(np.uint64), np.maximum(idf, 0.05))
 

@@ -71,6 +71,19 @@ def test_near_duplicates_are_one_class_each(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("copies", [10, 100, 400])
+def test_near_copies_are_linked_however_many_there_are(spark, copies):
+    """Two words of 200 differ in each copy, so any two copies share at least 176 of 216 shingles."""
+    base, texts = [f"w{i}" for i in range(200)], [" ".join(prose(k, 120)) for k in range(200)]
+    for k in range(copies):
+        words = base.copy()
+        words[3 + k % 97], words[100 + (7 * k) % 97] = f"x{k}", f"y{k}"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    assert {classes[k] for k in range(200, 200 + copies)} == {200} and all(classes[k] == k for k in range(200))
+
+
 def test_blocks_find_the_links_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     rng = np.random.default_rng(3)
