@@ -20,8 +20,8 @@ from stintwise.sources.tables import read_table
 class TemplateConfig:
     """A template recurs if it is in at least ``documents`` of them; ``depth`` leading words lead to a leaf.
 
-    At least ``constant`` of a template's words must be the same in that many documents.  Lines of
-    fewer than ``words`` words are kept.  A document of which more than ``copied`` (by words) would
+    At least ``constant`` of a template's words after the leading ones, which all lines of a leaf
+    share, must be the same in that many documents.  Lines of fewer than ``words`` words are kept.  A document of which more than ``copied`` (by words) would
     go is a copy as a whole: it stays as it is, for document-level deduplication to decide.
     """
 
@@ -68,8 +68,8 @@ def recurring_lines(rows: DataFrame, cfg: TemplateConfig) -> DataFrame:
     variants = kept.select("key", "leaf", "line").distinct().groupBy("leaf", "line").count()
     places = variants.select("leaf", "line", "count", F.posexplode(F.split("line", " ")).alias("place", "word"))
     firm = places.groupBy("leaf", "place", "word").agg(F.sum("count").alias("n")).filter(F.col("n") >= cfg.documents).drop("n")
-    held = places.join(firm, ["leaf", "place", "word"]).groupBy("leaf", "line").agg(F.count("*").alias("held"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"))
-    held = held.filter(F.col("held") >= cfg.constant * F.size(F.split("line", " ")))
+    held = places.join(firm, ["leaf", "place", "word"]).groupBy("leaf", "line").agg(F.count_if(F.col("place") >= cfg.depth).alias("held"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"))
+    held = held.filter(F.col("held") >= cfg.constant * (F.size(F.split("line", " ")) - cfg.depth))
     named = checkpointed(kept.join(held, ["leaf", "line"]).select("key", "at", "words", "leaf", "template"))
     often = named.select("key", "leaf", "template").distinct().groupBy("leaf", "template").count().filter(F.col("count") >= cfg.documents).drop("count")
     return named.join(often, ["leaf", "template"]).select("key", "at", "words")

@@ -143,6 +143,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(rows[k].text == given[k] for k in [*range(100, 108), 200, 201])
 
 
+def test_short_lines_go_only_when_repeated(spark):
+    """Documents are made up for the test."""
+    docs = [(k, " ".join(prose(k, 50)) + f"\nit was the {' '.join(prose(900 + k, 1 + k % 2))}\nread it all again") for k in range(20)]
+    rows = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {k: t.removesuffix("\nread it all again") for k, t in docs}
+
+
 def cheapest(roles: list[str]) -> float:
     """Least repair cost by trying every reading of every turn."""
     best = np.inf
