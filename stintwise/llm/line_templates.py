@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.operators.ordinal import checkpointed
@@ -21,13 +21,16 @@ class TemplateConfig:
     """A template recurs if it is in at least ``documents`` of them; ``depth`` leading words lead to a leaf.
 
     At least ``constant`` of a template's words after the leading ones, which all lines of a leaf
-    share, must be the same in that many documents.  Lines of fewer than ``words`` words are kept.  A document of which more than ``copied`` (by words) would
+    share, must be the same in that many documents.  Its words must belong together: of the leaf's
+    lines with its rarest constant word, at least ``together`` are its own.  So names stay variable
+    in a table of any size, and common words alone make no template.  Lines of fewer than ``words`` words are kept.  A document of which more than ``copied`` (by words) would
     go is a copy as a whole: it stays as it is, for document-level deduplication to decide.
     """
 
     documents: int = 5
     depth: int = 3
     constant: float = 0.6
+    together: float = 0.8
     words: int = 3
     copied: float = 0.8
 
@@ -64,15 +67,25 @@ def recurring_lines(rows: DataFrame, cfg: TemplateConfig) -> DataFrame:
     every = every.filter(F.col("words") >= cfg.words).withColumn("leaf", leaf(F.col("line")))
     kept = checkpointed(every.join(_sized(busy), "leaf").select("key", "at", "words", "leaf", "line"))
 
-    # Equal lines are one variant that counts as often as documents have it; then each place of a leaf has words that hold or vary.
-    variants = kept.select("key", "leaf", "line").distinct().groupBy("leaf", "line").count()
-    places = variants.select("leaf", "line", "count", F.posexplode(F.split("line", " ")).alias("place", "word"))
-    firm = places.groupBy("leaf", "place", "word").agg(F.sum("count").alias("n")).filter(F.col("n") >= cfg.documents).drop("n")
-    held = places.join(firm, ["leaf", "place", "word"]).groupBy("leaf", "line").agg(F.count_if(F.col("place") >= cfg.depth).alias("held"), F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"))
-    held = held.filter(F.col("held") >= cfg.constant * (F.size(F.split("line", " ")) - cfg.depth))
-    named = checkpointed(kept.join(held, ["leaf", "line"]).select("key", "at", "words", "leaf", "template"))
-    often = named.select("key", "leaf", "template").distinct().groupBy("leaf", "template").count().filter(F.col("count") >= cfg.documents).drop("count")
-    return named.join(often, ["leaf", "template"]).select("key", "at", "words")
+    # Equal lines are one variant that counts as often as documents have it.
+    variants = kept.select("key", "leaf", "words", "line").distinct().groupBy("leaf", "words", "line").count()
+    variants = checkpointed(variants.withColumn("variant", F.xxhash64("line")))
+    equal = variants.filter(F.col("count") >= cfg.documents).select("leaf", "variant", F.lit(True).alias("equal"))
+
+    # A line's words, commonest in their place first, are a chain of templates, each with one more constant than the one before.
+    rest = F.slice(F.split("line", " "), cfg.depth + 1, F.greatest(F.col("words") - cfg.depth, F.lit(0)))
+    places = variants.select("leaf", "variant", "words", "count", F.posexplode(rest).alias("place", "word"))
+    firm = places.groupBy("leaf", "place", "word").agg(F.sum("count").alias("n")).filter(F.col("n") >= cfg.documents)
+    chain = Window.partitionBy("leaf", "variant").orderBy(F.desc("n")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = places.join(firm, ["leaf", "place", "word"]).select("leaf", "variant", "words", "count", "n", F.count("*").over(chain).alias("held"), F.bit_xor(F.xxhash64("place", "word")).over(chain).alias("template"))
+    steps = checkpointed(steps.filter(F.col("held") >= cfg.constant * (F.col("words") - cfg.depth)).distinct())
+    bound = steps.groupBy("leaf", "template", "n").agg(F.sum("count").alias("lines")).filter((F.col("lines") >= cfg.documents) & (F.col("lines") >= cfg.together * F.col("n")))
+    widest = steps.join(bound, ["leaf", "template", "n"]).groupBy("leaf", "variant").agg(F.min_by("template", "held").alias("template"))
+
+    named = kept.select("key", "at", "words", "leaf", F.xxhash64("line").alias("variant")).join(equal, ["leaf", "variant"], "left").join(widest, ["leaf", "variant"], "left")
+    named = checkpointed(named.filter("equal or template is not null"))
+    often = named.select("key", "leaf", "template").dropna().distinct().groupBy("leaf", "template").count().filter(F.col("count") >= cfg.documents).select("leaf", "template", F.lit(True).alias("often"))
+    return named.join(often, ["leaf", "template"], "left").filter("equal or often").select("key", "at", "words")
 
 
 def drop_recurring_lines(docs: DataFrame, cfg: TemplateConfig = TemplateConfig(), *, key: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:

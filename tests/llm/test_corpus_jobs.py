@@ -150,6 +150,16 @@ def test_short_lines_go_only_when_repeated(spark):
     assert {r.doc_id: r.text for r in rows} == {k: t.removesuffix("\nread it all again") for k, t in docs}
 
 
+@pytest.mark.parametrize("n", [30, 300, 3000])
+def test_templates_with_two_names_recur_at_any_size(spark, n):
+    """Lines are made up for the test."""
+    draw = np.random.default_rng(n)
+    lines = [(k, f"this message was sent by {WORDS[i]} from the city of {WORDS[j]} to all of our readers") for k, (i, j) in enumerate(draw.integers(0, 300, (n, 2)))]
+    own = [(n + k, "this message was " + " ".join(prose(k, 14))) for k in range(n)]
+    found = line_templates.recurring_lines(spark.createDataFrame(lines + own, "key long, text string"), line_templates.TemplateConfig())
+    assert sorted(r.key for r in found.collect()) == list(range(n))
+
+
 def cheapest(roles: list[str]) -> float:
     """Least repair cost by trying every reading of every turn."""
     best = np.inf
