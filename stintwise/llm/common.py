@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.ordinal import checkpointed
+from stintwise.sources.sinks import output_folder
 
 
 @cache
@@ -37,6 +38,26 @@ def share(df: DataFrame, value: Any = None) -> Broadcast:
     return context.broadcast(value)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in a new folder of the checkpoint folder: compressed, and read column by column."""
+    path = output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Entries of a table that is broadcast at most, some 30 bytes each.
+BROADCAST_ENTRIES = 1_000_000
+
+
+def sized(rows: DataFrame, entries: Column | None = None) -> DataFrame:
+    """``rows`` marked for a broadcast if they are few, else unchanged; ``entries`` counts those a row holds (default 1).
+
+    The rows are counted, so they should be written or checkpointed before.
+    """
+    held = rows.agg(F.sum(F.lit(1) if entries is None else entries + 1)).first()[0] or 0
+    return F.broadcast(rows) if held <= BROADCAST_ENTRIES else rows
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, where ``value`` is computed once per row however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
