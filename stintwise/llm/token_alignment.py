@@ -32,7 +32,7 @@ from stintwise.sources.tables import read_table
 #: Words in a block of documents; a longer text is a block of its own.
 BLOCK_WORDS = 1_000_000
 #: Words whose links a Python worker remembers between blocks at most.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 #: Pair scores up to this number (some 40 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
 
@@ -112,14 +112,7 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        learn = self.learn
-
-        class Memo(dict):
-            def __missing__(self, word: str) -> int:
-                self[word] = at = learn(word)
-                return at
-
-        self.memo = Memo()
+        self.memo: dict[str, int] = {}
         self.groups, self.sizes = [], array("q")  # per word: groups as text; tokens of a and b, groups, entries in pairs
         self.pairs, self.times = array("q"), array("q")  # a * n_b + b, and how often the word links them
 
@@ -129,14 +122,39 @@ class Aligner:
             return [text]
         return text.split(" ") if not _IRREGULAR.search(text) else [w[1:] for w in _WORDS.findall(" " + text)]
 
-    def learn(self, word: str) -> int:
-        """Align a word and return its number; one that a tokenizer doesn't keep has no groups."""
-        whole = " " + word
-        a, b = self.a.encode_ordinary(whole), self.b.encode(word)
+    def numbers(self, text: str) -> list[int]:
+        """The numbers of a text's words; new ones are learnt."""
+        words, memo = self.words(text), self.memo
+        new = [w for w in dict.fromkeys(words) if w not in memo]
+        # Words with white space at an end are encoded by themselves, the others together.
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        if len(plain) > 1:
+            self.learn_together(plain)
+        for w in new:
+            if w not in memo:
+                self.learn(w, self.a.encode_ordinary(" " + w), self.b.encode(w))
+        return list(map(memo.__getitem__, words))
+
+    def learn_together(self, words: list[str]) -> None:
+        """Encode words as one text and align each; does nothing if a tokenizer doesn't keep that text."""
+        text = " ".join(words)
+        sides = []
+        for ids, tokens in ((self.a.encode_ordinary(" " + text), self.bytes_a), (self.b.encode(text), self.bytes_b)):
+            if b"".join(map(tokens.__getitem__, ids)) != (" " + text).encode("utf-8", "replace"):
+                return
+            starts = [i for i, t in enumerate(ids) if tokens[t][:1] == b" "]
+            if len(starts) != len(words) or text.count(" ") != len(words) - 1:
+                return
+            sides.append([ids[i:j] for i, j in zip(starts, [*starts[1:], len(ids)])])
+        for word, a, b in zip(words, *sides):
+            self.learn(word, a, b)
+
+    def learn(self, word: str, a: list[int], b: list[int]) -> None:
+        """Align a word's tokens; one that a tokenizer doesn't keep has no groups."""
         tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        data = whole.encode("utf-8", "replace")
-        groups, links = [], Counter()
-        if b"".join(tokens_a) == data == b"".join(tokens_b):
+        data = b"".join(tokens_a)
+        groups, pairs, times = [], [], []
+        if data == b"".join(tokens_b) and data == (" " + word).encode("utf-8", "replace"):
             i = j = 0
             while i < len(a):
                 i0, j0 = i, j
@@ -149,19 +167,21 @@ class Aligner:
                     else:
                         ahead -= len(tokens_b[j])
                         j += 1
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                if i - i0 == 1 == j - j0:
-                    links[a[i0] * self.n_b + b[j0]] += 1
+                own_a, own_b = a[i0:i], b[j0:j]
+                groups.append(f"{str(own_a)[1:-1]}|{str(own_b)[1:-1]}")
+                if len(own_a) * len(own_b) > 64:
+                    several = Counter(own_b).items()
+                    for x, n in Counter(own_a).items():
+                        pairs += [x * self.n_b + y for y, _ in several]
+                        times += [n * m for _, m in several]
                 else:
-                    several = Counter(b[j0:j]).items()
-                    for x, n in Counter(a[i0:i]).items():
-                        for y, m in several:
-                            links[x * self.n_b + y] += n * m
-        self.groups.append(";".join(groups))
-        self.sizes.extend((len(a), len(b), len(groups), len(links)))
-        self.pairs.extend(links)
-        self.times.extend(links.values())
-        return len(self.groups) - 1
+                    pairs += [x * self.n_b + y for x in own_a for y in own_b]
+                    times += [1] * (len(own_a) * len(own_b))
+        self.groups.append(";".join(groups).replace(" ", ""))
+        self.sizes.extend((len(a), len(b), len(groups), len(pairs)))
+        self.pairs.extend(pairs)
+        self.times.extend(times)
+        self.memo[word] = len(self.groups) - 1
 
 
 class Block:
@@ -172,7 +192,7 @@ class Block:
 
     def add(self, doc, text: str | None) -> None:
         own = self.aligner
-        words = np.array(list(map(own.memo.__getitem__, own.words(text))) if text else [], np.int64)
+        words = np.array(own.numbers(text) if text else [], np.int64)
         self.docs.append(doc)
         self.words.append(words)
         self.groups.append(";".join(map(own.groups.__getitem__, words.tolist())))
