@@ -45,8 +45,8 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def tiles(words: list[list[bytes]]) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """Tiles that may hold a run: (document, step, first point, start, word numbers).
+def tiles(words: list[list[bytes]]) -> Iterator[tuple[int, int, int, int, int, np.ndarray]]:
+    """Tiles that may hold a run: (document, step, first point, bits of the points to solve, start, word numbers).
 
     A run of an octave contains a window of ``step`` words that comes again within the octave's
     longest period, so points without such a window before them are left out; nothing else is.
@@ -78,12 +78,13 @@ def tiles(words: list[list[bytes]]) -> Iterator[tuple[int, int, int, int, np.nda
             return
         d = doc[starts]
         point = -(-(starts - first[d]) // step)
-        tile, of = np.unique(np.stack([d, point // POINTS]), axis=1, return_inverse=True)
-        used = np.bincount(of.ravel(), minlength=tile.shape[1]) > 0
-        for d, k in tile[:, used].T.tolist():
+        tile = np.stack([d, point // POINTS])
+        opens = np.flatnonzero(np.append(True, np.diff(tile).any(axis=0))[: len(d)])
+        wanted = np.bitwise_or.reduceat(1 << point % POINTS, opens).tolist() if len(d) else []
+        for (d, k), points in zip(tile[:, opens].T.tolist(), wanted):
             begin = max(k * POINTS * step - max(2 * step, 16), 0)
             end = min((k + 1) * POINTS * step + max(3 * step, 32), lengths[d])
-            yield d, step, k * POINTS * step, begin, ids[first[d] + begin : first[d] + end]
+            yield d, step, k * POINTS * step, points, begin, ids[first[d] + begin : first[d] + end]
 
 
 def agreement(x: list[int]) -> list[int]:
@@ -92,16 +93,23 @@ def agreement(x: list[int]) -> list[int]:
     z = [0] * n
     lo = hi = 0
     for i in range(1, n):
-        k = min(hi - i, z[i - lo]) if i < hi else 0
+        if i < hi:
+            k = z[i - lo]
+            if k < hi - i:
+                z[i] = k
+                continue
+            k = hi - i
+        elif x[i] != x[0]:
+            continue
+        else:
+            k = 1
         while i + k < n and x[k] == x[i + k]:
             k += 1
-        z[i] = k
-        if i + k > hi:
-            lo, hi = i, i + k
+        z[i], lo, hi = k, i, i + k
     return z
 
 
-def fragments(x: list[int], step: int, first_point: int, start: int, least: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
+def fragments(x: list[int], step: int, first_point: int, points: int, start: int, least: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
     """Runs in a tile whose period is in its octave, as far as the tile shows them: (period, start, end)."""
     longest = 2 * step - 1
     shortest = 1 if step == 4 else step
@@ -109,6 +117,9 @@ def fragments(x: list[int], step: int, first_point: int, start: int, least: int
     open_runs: dict[int, list[int]] = {}
     out = []
     for point in range(first_point - start, min(first_point - start + POINTS * step, len(x)), step):
+        points, wanted = points >> 1, points & 1
+        if not wanted:
+            continue
         right = x[point : point + ahead]
         after = agreement(right)  # after[q]: words from the point on that come again q further
         periods = min(longest, len(right) - 1)
@@ -163,7 +174,7 @@ def find_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least
             out, size = [], 0
             for tile in tiles(words):
                 out.append(tile)
-                size += len(tile[4])
+                size += len(tile[5])
                 if size >= TOGETHER:
                     yield packed(rows, out, batch)
                     out, size = [], 0
@@ -171,10 +182,10 @@ def find_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least
                 yield packed(rows, out, batch)
 
         def packed(rows: list[int], found: list[tuple], batch: pa.RecordBatch) -> pa.RecordBatch:
-            doc, step, point, start, ids = zip(*found)
+            doc, step, point, points, start, ids = zip(*found)
             at = pa.array([rows[d] for d in doc])
-            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(step, pa.int64()), pa.array(point, pa.int64()), pa.array(start, pa.int64())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array([i.tobytes() for i in ids], pa.binary())], ["key", "text_hash", "step", "point", "start", "ids"])
+            columns = [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(c, pa.int64()) for c in (step, point, points, start))]
+            return pa.RecordBatch.from_arrays([*columns, pa.array([i.tobytes() for i in ids], pa.binary())], ["key", "text_hash", "step", "point", "points", "start", "ids"])
 
         for batch in batches:
             rows, words, size = [], [], 0
@@ -194,8 +205,8 @@ def find_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least
         assert shared.value is None  # the package's source has arrived
         for batch in batches:
             at, found = [], []
-            for i, (step, point, start, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("step", "point", "start", "ids")))):
-                own = fragments(np.frombuffer(ids, np.int32).tolist(), step, point, start, least)
+            for i, (*tile, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("step", "point", "points", "start", "ids")))):
+                own = fragments(np.frombuffer(ids, np.int32).tolist(), *tile, least)
                 at += [i] * len(own)
                 found += own
             if found:
@@ -203,7 +214,7 @@ def find_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", least
                 columns = [batch.column(0).take(at), batch.column(1).take(at), *(pa.array(c, pa.int64()) for c in zip(*found))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "period", "start", "end"])
 
-    cut_up = rows.mapInArrow(cut, StructType([*own, *StructType.fromDDL("step long, point long, start long, ids binary")]))
+    cut_up = rows.mapInArrow(cut, StructType([*own, *StructType.fromDDL("step long, point long, points long, start long, ids binary")]))
     # A long document's tiles are solved by many tasks.
     spread = cut_up.repartition("key", "text_hash", "step", "point")
     parts = spread.mapInArrow(solve, StructType([*own, *StructType.fromDDL("period long, start long, end long")])).distinct()

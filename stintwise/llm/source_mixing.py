@@ -20,7 +20,7 @@ from stintwise.sources.tables import read_table
 #: Copies of a document in the mix at most, and the weights that sources get in turn.
 COPIES, WEIGHTS = 3, (1, 2, 3)
 #: Parts of a supply whose words are added up separately.
-PARTS = 1 << 14
+PARTS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
