@@ -15,7 +15,9 @@ from stintwise.operators.ordinal import checkpointed
 from stintwise.sources.tables import read_table
 
 #: Words in a window, and the share of a question's windows that a document must have.
-WINDOW, COVERAGE = 5, 0.8
+WINDOW, COVERAGE = 5, 0.5
+#: Words that may be put in or left out before the rest of a question still counts as the same place.
+SLACK = 16
 #: Question windows up to this number (some 30 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 #: Units that may follow a number.
@@ -63,31 +65,44 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW,
     """Documents that hold a benchmark question: one row (doc_id, item_id, coverage) per pair.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``coverage`` is the share of the
-    question's windows that the document has; its slots must be re-filled consistently.  Questions
-    of fewer than ``window`` words can't be told from chance and match nothing; null texts count as
-    empty; rows without an id match nothing; repeated rows are one.
+    question's windows that the document has near one place; its slots must be re-filled
+    consistently there.  Every place in a document counts, so a changed question before the real one
+    hides nothing.  Questions of fewer than ``window`` words match as a whole, numbers and names
+    included.  Null texts count as empty; rows without an id match nothing; repeated rows are one.
     """
     items = benchmark.filter("item_id is not null").select("item_id", F.col("text").alias("question"))
-    asked = checkpointed(
-        items.select("item_id", F.posexplode(windows(template_words(F.col("question")), window)).alias("at", "key")).groupBy("item_id", "key").agg(F.min("at").alias("at"))
-    )
+    size = F.size(template_words(F.col("question")))
+    short = sorted(r[0] for r in items.filter((size > 0) & (size < window)).select(size).distinct().collect())
+
+    def keys(text: Column, lengths: list[int]) -> Column:
+        exact = [windows(template_words(text, values=True), n) for n in lengths]
+        return F.concat(*[F.coalesce(k, F.array().cast("array<bigint>")) for k in [windows(template_words(text), window), *exact]])
+
+    # A short question has one window, that of its own length.
+    own = F.when(size >= window, windows(template_words(F.col("question")), window))
+    for n in short:
+        own = own.when(size == n, windows(template_words(F.col("question"), values=True), n))
+    asked = checkpointed(items.select("item_id", F.posexplode(own).alias("at", "key")).groupBy("item_id", "key").agg(F.min("at").alias("at")))
     sizes = asked.groupBy("item_id").agg(F.count("*").alias("size"))
     small = asked.count() <= BROADCAST_WINDOWS
     sized = F.broadcast if small else lambda df: df
 
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    spread = texts.select("doc_id", F.posexplode(windows(template_words(F.col("text")), window)).alias("place", "key"))
-    hits = spread.join(sized(asked), "key").groupBy("doc_id", "item_id", "at").agg(F.min("place").alias("place"))
-    shifts = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).count()
-    pairs = shifts.groupBy("doc_id", "item_id").agg(F.sum("count").alias("hits"), F.max_by("shift", F.struct("count", "shift")).alias("shift"))
+    spread = texts.select("doc_id", F.posexplode(keys(F.col("text"), short)).alias("place", "key"))
+    shift = F.col("place") - F.col("at")
+    # Windows belong together if their shifts differ by less than SLACK; zones overlap by half, so one holds them all.
+    zone = F.explode(F.array(F.floor(shift / SLACK), F.floor(shift / SLACK) + 1)).alias("zone")
+    hits = spread.join(sized(asked), "key").select("doc_id", "item_id", "at", shift.alias("shift"), zone)
+    hits = hits.groupBy("doc_id", "item_id", "zone", "at").agg(F.min("shift").alias("shift"))
+    pairs = hits.groupBy("doc_id", "item_id", "zone").agg(F.count("*").alias("hits"), F.mode("shift", True).alias("shift"))
     likely = pairs.join(sized(sizes), "item_id").withColumn("coverage", F.col("hits") / F.col("size")).filter(F.col("coverage") >= coverage)
-    likely = checkpointed(likely.select("doc_id", "item_id", "coverage", "shift"))
+    likely = checkpointed(likely.groupBy("doc_id", "item_id", "shift").agg(F.max("coverage").alias("coverage")))
 
     few = likely.count() <= BROADCAST_WINDOWS
     questions = items.select("item_id", template_words(F.col("question"), values=True).alias("question"))
     found = texts.join(F.broadcast(likely) if few else likely, "doc_id").join(questions, "item_id")
-    same = same_slots(F.col("question"), template_words(F.col("text"), values=True), F.col("shift"))
-    return found.filter(same).select("doc_id", "item_id", "coverage").distinct()
+    same = (F.size("question") < window) | same_slots(F.col("question"), template_words(F.col("text"), values=True), F.col("shift"))
+    return found.filter(same).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

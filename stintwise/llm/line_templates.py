@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stintwise.llm.common import sized, written
 from stintwise.operators.ordinal import checkpointed
 from stintwise.sources.tables import read_table
 
@@ -23,8 +24,11 @@ class TemplateConfig:
     At least ``constant`` of a template's words after the leading ones, which all lines of a leaf
     share, must be the same in that many documents.  Its words must belong together: of the leaf's
     lines with its rarest constant word, at least ``together`` are its own.  So names stay variable
-    in a table of any size, and common words alone make no template.  Lines of fewer than ``words`` words are kept.  A document of which more than ``copied`` (by words) would
-    go is a copy as a whole: it stays as it is, for document-level deduplication to decide.
+    in a table of any size, and common words alone make no template.  Lines of fewer than ``words``
+    words go only if they are equal and have no variable word.  A document of which more than
+    ``copied`` (by words) recurs may be a copy as a whole, so it says nothing about its lines: a
+    line goes, from every document that has it, if ``documents`` others have it too.  Lines that only copies share stay in all of
+    them, for document-level deduplication to decide.
     """
 
     documents: int = 5
@@ -35,14 +39,6 @@ class TemplateConfig:
     copied: float = 0.8
 
 
-#: Rows up to this number (some 20 bytes each) are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _sized(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def masked_lines(text: Column) -> Column:
     """Lines in lower case, with single blanks; words with a digit are variable from the start."""
     masked = F.regexp_replace(F.lower(text), r"(?<!\S)[^\s\p{N}]*+\p{N}\S*", "*")
@@ -54,18 +50,22 @@ def word_count(line: Column) -> Column:
 
 
 def recurring_lines(rows: DataFrame, cfg: TemplateConfig) -> DataFrame:
-    """Lines (key, at, words) whose template recurs; ``rows`` has a document ``key`` and its text."""
+    """Lines (key, at, with their words, template and the document's ``total`` words) whose template recurs; ``rows`` has a document ``key`` and its text."""
 
     def leaf(line: Column) -> Column:
         return F.xxhash64(word_count(line), F.substring_index(line, " ", cfg.depth))
 
-    lines = F.filter(masked_lines(F.col("text")), lambda line: word_count(line) >= cfg.words)
-    leaves = rows.select(F.explode(F.array_distinct(F.transform(lines, leaf))).alias("leaf")).groupBy("leaf").count()
+    # Lines are masked once; both passes read the written result.
+    lines = F.transform(masked_lines(F.col("text")), lambda line, i: F.struct(i.alias("at"), line.alias("line"), word_count(line).alias("words")))
+    counted = F.filter("lines", lambda x: (x["words"] >= cfg.words) | ((x["words"] > 0) & ~F.contains(x["line"], F.lit("*"))))
+    split = rows.select("key", lines.alias("lines")).select(
+        "key", F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]).alias("total"), counted.alias("lines")
+    )
+    split = split.select("key", "total", F.transform("lines", lambda x: x.withField("leaf", leaf(x["line"]))).alias("lines"))
+    split = written(split, "lines")
+    leaves = split.select(F.explode(F.array_distinct("lines.leaf")).alias("leaf")).groupBy("leaf").count()
     busy = checkpointed(leaves.filter(F.col("count") >= cfg.documents).select("leaf"))
-
-    every = rows.select("key", F.posexplode(masked_lines(F.col("text"))).alias("at", "line")).withColumn("words", word_count(F.col("line")))
-    every = every.filter(F.col("words") >= cfg.words).withColumn("leaf", leaf(F.col("line")))
-    kept = checkpointed(every.join(_sized(busy), "leaf").select("key", "at", "words", "leaf", "line"))
+    kept = checkpointed(split.select("key", "total", F.explode("lines").alias("x")).select("key", "total", "x.*").join(sized(busy), "leaf"))
 
     # Equal lines are one variant that counts as often as documents have it.
     variants = kept.select("key", "leaf", "words", "line").distinct().groupBy("leaf", "words", "line").count()
@@ -82,30 +82,44 @@ def recurring_lines(rows: DataFrame, cfg: TemplateConfig) -> DataFrame:
     bound = steps.groupBy("leaf", "template", "n").agg(F.sum("count").alias("lines")).filter((F.col("lines") >= cfg.documents) & (F.col("lines") >= cfg.together * F.col("n")))
     widest = steps.join(bound, ["leaf", "template", "n"]).groupBy("leaf", "variant").agg(F.min_by("template", "held").alias("template"))
 
-    named = kept.select("key", "at", "words", "leaf", F.xxhash64("line").alias("variant")).join(equal, ["leaf", "variant"], "left").join(widest, ["leaf", "variant"], "left")
+    named = kept.select("key", "total", "at", "words", "leaf", F.xxhash64("line").alias("variant"))
+    named = named.join(sized(checkpointed(equal)), ["leaf", "variant"], "left").join(sized(checkpointed(widest)), ["leaf", "variant"], "left")
     named = checkpointed(named.filter("equal or template is not null"))
     often = named.select("key", "leaf", "template").dropna().distinct().groupBy("leaf", "template").count().filter(F.col("count") >= cfg.documents).select("leaf", "template", F.lit(True).alias("often"))
-    return named.join(often, ["leaf", "template"], "left").filter("equal or often").select("key", "at", "words")
+    found = named.join(sized(checkpointed(often)), ["leaf", "template"], "left").filter("equal or often")
+    return found.select("key", "total", "at", "words", "leaf", F.when(F.col("often"), F.col("template")).otherwise(F.col("variant")).alias("line"))
+
+
+def shared_passages(found: DataFrame, cfg: TemplateConfig) -> DataFrame:
+    """Those of the recurring lines (key, at) that don't recur merely because whole documents are copies.
+
+    Documents that aren't mostly made of recurring lines show which ones are shared passages.
+    """
+    own = F.sum("words").over(Window.partitionBy("key")) <= cfg.copied * F.col("total")
+    found = checkpointed(found.select("key", "at", "leaf", "line", own.alias("own")))
+    shared = found.filter("own").select("key", "leaf", "line").distinct().groupBy("leaf", "line").count()
+    shared = checkpointed(shared.filter(F.col("count") >= cfg.documents).select("leaf", "line"))
+    return found.join(sized(shared), ["leaf", "line"], "left_semi").select("key", "at")
 
 
 def drop_recurring_lines(docs: DataFrame, cfg: TemplateConfig = TemplateConfig(), *, key: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
     """``docs`` without the lines whose template recurs across documents; all columns and rows stay.
 
     ``removed`` names an added column with the number of lines dropped.  Equal rows count as one
-    document.  A null text stays null; a document may become empty only if most of it isn't a copy.
+    document.  A null text stays null; a document that holds nothing else becomes empty.
     """
     own = F.xxhash64(F.col(key), F.col(text))
     rows = docs.select(own.alias("key"), F.col(text).alias("text")).filter("text is not null")
-    found = recurring_lines(rows, cfg)
-    gone = checkpointed(found.groupBy("key").agg(F.collect_set("at").alias("_gone"), F.sum("words").alias("_words")))
-    joined = docs.withColumn("_key", own).join(_sized(gone.withColumnRenamed("key", "_key")), "_key", "left")
-    total = F.size(F.split(F.trim(text), r"\s+"))
-    go = F.col("_gone").isNotNull() & (F.col("_words") <= cfg.copied * total)
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    out = {text: F.when(go, left).otherwise(F.col(text))}
+    gone = shared_passages(recurring_lines(rows, cfg), cfg).groupBy("key").agg(F.collect_set("at").alias("gone"))
+    gone = checkpointed(gone.select(F.col("key").alias("at"), "gone"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("own"), F.col(text).alias("text"))
+    joined = rows.join(sized(gone, F.size("gone")), F.col("own") == F.col("at"), "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    values = {c: F.col("doc")[c] for c in docs.columns}
+    values[text] = F.when(F.col("gone").isNotNull(), left).otherwise(F.col("text"))
     if removed:
-        out[removed] = F.when(go, F.size("_gone")).otherwise(0)
-    return joined.withColumns(out).drop("_key", "_gone", "_words")
+        values[removed] = F.coalesce(F.size("gone"), F.lit(0))
+    return joined.select(*[v.alias(c) for c, v in values.items()])
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,26 +135,30 @@ def linked_vectors(vectors: DataFrame, cfg: ForestConfig = ForestConfig(), *, ke
     """One row per vector: ``key``, n_links, component_id (its component's smallest key) and kept.
 
     Two vectors are linked if their cosine, in double precision, is at least the threshold.
-    Null and zero vectors, and those with null or non-finite components, link with nothing; nor do
-    vectors of another length than most.  Equal vectors are compared once and counted as often as
+    Null and zero vectors, and those with null or non-finite components, link with nothing; vectors
+    of different lengths don't link, so each length has a forest of its own.  Equal vectors are compared once and counted as often as
     they occur, so a vector that fills a third of the table costs no more than any other.  Rows
     with a null key are left out; repeated keys are rows of their own that share the smallest id.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("embedding")).filter("id is not null")
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 1e150)) & F.exists("embedding", lambda x: F.abs(x) > 1e-150)
     rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
-    common = rows.filter("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = common.n if common else 0
-    rows = rows.withColumn("sound", F.col("sound") & (F.size("embedding") == size))
-    prints = [F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2")]
-    good = rows.filter("sound").select("id", "embedding", *prints)
+    out = rows.filter("not sound").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for (size,) in sorted(rows.filter("sound").select(F.size("embedding")).distinct().collect()):
+        out = out.union(_linked(rows.filter(F.col("sound") & (F.size("embedding") == size)), cfg))
+    return out.select(F.col("id").alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def _linked(rows: DataFrame, cfg: ForestConfig) -> DataFrame:
+    """Links and component of sound vectors of one length."""
+    good = rows.select("id", "embedding", F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2"))
     reps = checkpointed(good.groupBy("h1", "h2").agg(F.min("id").alias("rep_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
     total = reps.count()
 
     fraction = min(1.0, cfg.fit_rows / max(total, 1))
     sample = reps.filter(F.pmod(F.xxhash64("h1", F.lit(cfg.seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)).select("embedding").toPandas()
     draw = np.random.default_rng(cfg.seed)
-    fit = unit_rows(sample["embedding"]) if len(sample) else np.zeros((0, max(size, 1)))
+    fit = unit_rows(sample["embedding"]) if len(sample) else np.zeros((0, 1))
     forest = share(reps, [Tree(fit, round(cfg.leaf_rows * fraction), cfg, draw) for _ in range(cfg.trees)])
     step = 1 << 20  # leaves of tree t have numbers from t * step
 
@@ -183,9 +187,7 @@ def linked_vectors(vectors: DataFrame, cfg: ForestConfig = ForestConfig(), *, ke
         .join(components.withColumnRenamed("node", "rep_id"), "rep_id", "left")
         .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep_id").alias("component_id"))
     )
-    linked = good.select("id", "h1", "h2").join(classes, ["h1", "h2"]).select("id", "n_links", "component_id")
-    alone = rows.filter("not sound").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    return linked.union(alone).select(F.col("id").alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return good.select("id", "h1", "h2").join(classes, ["h1", "h2"]).select("id", "n_links", "component_id")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
