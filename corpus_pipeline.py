@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; :func:`run` writes it as Parquet
 and reads it back as the next stage's ``docs``.  All stages but the last keep the columns of
-``docs``.  Rows without a doc_id can't be told apart and pass the stages that compare documents.
+``docs``.  Stages that compare documents tell rows apart by id and text, so rows that share an id or
+have none are documents of their own; equal rows are one.
 """
 
 from __future__ import annotations
@@ -16,10 +17,20 @@ from stintwise.llm import bpe, decontamination, line_templates, near_duplicates,
 from stintwise.sources.tables import read_table
 
 
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, next to a key made of its id and text."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
+
+
+def _named_rows(docs: DataFrame) -> DataFrame:
+    return _with_rows(docs).select(F.col("row").alias("doc_id"), "doc.text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
     model = toxicity.document_model(spark, docs, data_dir)
-    return toxicity.score_texts(docs, model, out="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    out = next(name for i in range(len(docs.columns) + 1) if (name := f"toxicity_{i}") not in docs.columns)
+    return toxicity.score_texts(docs, model, out=out).filter(F.col(out) < 0.5).drop(out)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,16 +39,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class, and one row of each repeated id."""
-    extra = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id")
-    named = docs.filter("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.filter("doc_id is null"))
+    """Keep one document of each near-duplicate class, and one of equal rows."""
+    extra = near_duplicates.near_duplicates(_named_rows(docs)).filter("not kept").select(F.col("doc_id").alias("row"))
+    return _with_rows(docs).join(extra, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark question."""
-    leaks = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.contaminated(_named_rows(docs), read_table(spark, data_dir, "benchmark"))
+    return _with_rows(docs).join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
