@@ -95,7 +95,7 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str, n_boot: int =
 
 
 def group_mean_bootstrap_intervals(
-    spark: SparkSession, data_dir: str, column: str = "Compound", n_boot: int = 400, seed: int = 42
+    spark: SparkSession, data_dir: str, column: str = "Compound", n_boot: int = 2000, seed: int = 42
 ) -> DataFrame:
     """MAE per run and value of ``column`` (null included) with a bootstrap 95% interval from ``n_boot`` resamples."""
     et = error_table(spark, data_dir)

@@ -115,7 +115,7 @@ def test_stratified_mae_intervals(spark, sf_dir):
             assert pd.isna(r.lo) and pd.isna(r.hi)
             continue
         v = g.abs_error.values
-        means = _numpy_boot(lambda i: v[i].mean(), len(v), rng, 400)
+        means = _numpy_boot(lambda i: v[i].mean(), len(v), rng, 10_000)
         se = v.std() / math.sqrt(len(v))
         lo, hi = np.percentile(means, [2.5, 97.5])
         assert abs(r.lo - lo) <= 0.5 * se and abs(r.hi - hi) <= 0.5 * se
@@ -153,7 +153,7 @@ def test_group_mean_intervals_per_run_and_value(spark, sf_dir):
         v = g.abs_error.values
         if len(v) < 30:
             continue
-        means = _numpy_boot(lambda i: v[i].mean(), len(v), rng, 400)
+        means = _numpy_boot(lambda i: v[i].mean(), len(v), rng, 10_000)
         se = v.std() / math.sqrt(len(v))
         lo, hi = np.percentile(means, [2.5, 97.5])
         assert abs(r.lo - lo) <= 0.5 * se and abs(r.hi - hi) <= 0.5 * se, (r.model, r.seed, r.value)
