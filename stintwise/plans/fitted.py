@@ -222,14 +222,19 @@ FROM p"""
 )
 
 
-def model_rows(spark: SparkSession, data_dir: str, cfg: splits.SplitConfig = splits.SplitConfig()) -> DataFrame:
-    """Labelled feature rows with history, tyre drop-off and track evolution columns.
+def numeric_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of every season with history, tyre drop-off and track evolution columns.
 
     Track evolution counts every clean lap of a session, so it is computed
     before the compound filter.
     """
     rows = physics.add_track_evolution(physics.add_tyre_dropoff(clean_with_history(spark, data_dir)))
-    return splits.season_round_split(normalise_lap_categories(rows), cfg)
+    return normalise_lap_categories(rows)
+
+
+def model_rows(spark: SparkSession, data_dir: str, cfg: splits.SplitConfig = splits.SplitConfig()) -> DataFrame:
+    """The numeric feature rows of the train, validation and test seasons, labelled."""
+    return splits.season_round_split(numeric_feature_rows(spark, data_dir), cfg)
 
 
 def feature_preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
