@@ -109,3 +109,29 @@ def uncertainty_by_tyre_age(stats: DataFrame) -> DataFrame:
     buckets = spark.createDataFrame(TYRE_AGE_BUCKETS, "ord int, bucket string")
     out = buckets.join(g, "bucket", "left").join(med, "bucket", "left")
     return out.select("ord", "bucket", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n"), "mean_std", "median_std", "coverage")
+
+
+def compare_sources(rows: DataFrame, n_sources: int = 2, levels: list[float] = COVERAGE_LEVELS, y: str = "actual_seconds") -> DataFrame:
+    """Coverage, mean width and interval score per ``source`` and level, on laps that all ``n_sources`` predict.
+
+    ``rows`` has source, lap_id, draws and the actual value.  Missing and infinite draws don't count, and rows
+    without any other are left out.  The interval score adds to the width 2 / (1 - level) times the distance of
+    a missed value from the interval, so narrow intervals only pay off while they are honest.
+    """
+    finite = F.filter("draws", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.select("source", "lap_id", F.col(y).alias("_y"), F.array_sort(finite).alias("_d")).filter(F.size("_d") > 0)
+    names = rows.groupBy("lap_id").agg(F.count_distinct("source").alias("_n"))
+    shared = names.filter(F.col("_n") == n_sources).select(F.col("lap_id").alias("_lap"))
+    rows = rows.join(shared, F.col("lap_id") == F.col("_lap"), "left_semi")
+    found = []
+    for level in levels:
+        a = (1.0 - level) / 2.0
+        found.append(F.struct(F.lit(float(level)).alias("level"), sorted_percentile(F.col("_d"), a).alias("lo"), sorted_percentile(F.col("_d"), 1.0 - a).alias("hi")))
+    each = rows.select("source", "_y", F.inline(F.array(*found)))
+    width, missed = F.col("hi") - F.col("lo"), F.greatest(F.col("lo") - F.col("_y"), F.col("_y") - F.col("hi"), F.lit(0.0))
+    return each.groupBy("source", "level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((missed <= 1e-9).cast("double")).alias("coverage"),
+        F.avg(width).alias("mean_width"),
+        F.avg(width + 2.0 / (1.0 - F.col("level")) * missed).alias("interval_score"),
+    )

@@ -108,3 +108,29 @@ def stratified_mae_with_intervals(spark: SparkSession, data_dir: str, n_boot: in
     et = error_table(spark, data_dir).filter((F.col("model") == REVIEW_RUN[0]) & (F.col("seed") == REVIEW_RUN[1]))
     out = bootstrap.mean_intervals(et, "abs_error", ["Circuit"], row_id="pred_id", n_boot=n_boot, seed=seed)
     return out.select("Circuit", "n", F.col("mean").alias("mae"), "lo", "hi").orderBy("mae")
+
+
+def compare_uncertainty_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honesty and width of the intervals of the network's and the forest's draws, on laps that both predict."""
+    preds = tables.read_lap_predictions(spark, data_dir)
+    network = preds.select(F.lit("network").alias("source"), "lap_id", "actual_seconds", "draws")
+    forest = tables.read_prediction_draws(spark, data_dir).join(preds.drop("draws"), "pred_id")
+    return uncertainty.compare_sources(network.union(forest.select(F.lit("forest"), "lap_id", "actual_seconds", "draws")))
+
+
+COMPARE_UNCERTAINTY_SOURCES_SQL = """
+WITH every AS (
+  SELECT 'network' AS source, lap_id, actual_seconds AS y, draws FROM lap_predictions
+  UNION ALL SELECT 'forest', p.lap_id, p.actual_seconds, d.draws FROM prediction_draws d JOIN lap_predictions p USING (pred_id)
+),
+finite AS (SELECT source, lap_id, y, list_filter(draws, lambda x: isfinite(x)) AS ds FROM every),
+usable AS (SELECT * FROM finite WHERE len(ds) > 0),
+both_sources AS (SELECT lap_id FROM usable GROUP BY lap_id HAVING count(DISTINCT source) = 2),
+""" + ",\n".join(
+    f"l{i} AS (SELECT source, {level}::DOUBLE AS level, y, list_aggr(ds, 'quantile_cont', {(1 - level) / 2}) AS lo, "
+    f"list_aggr(ds, 'quantile_cont', {1 - (1 - level) / 2}) AS hi FROM usable SEMI JOIN both_sources USING (lap_id))"
+    for i, level in enumerate(uncertainty.COVERAGE_LEVELS)
+) + """
+SELECT source, level, count(*) AS n, avg(CAST(lo - 1e-9 <= y AND y <= hi + 1e-9 AS DOUBLE)) AS coverage, avg(hi - lo) AS mean_width,
+  avg(hi - lo + 2 / (1 - level) * greatest(lo - y, y - hi, 0)) AS interval_score
+FROM (""" + " UNION ALL ".join(f"SELECT * FROM l{i}" for i in range(len(uncertainty.COVERAGE_LEVELS))) + ") GROUP BY source, level"

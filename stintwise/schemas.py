@@ -84,10 +84,13 @@ LAP_PREDICTIONS = T.StructType(
     ]
 )
 
+PREDICTION_DRAWS = T.StructType([T.StructField("pred_id", T.LongType()), T.StructField("draws", T.ArrayType(T.DoubleType()))])
+
 BY_NAME = {
     "laps": LAPS,
     "weather": WEATHER,
     "race_sessions": RACE_SESSIONS,
     "fuel_rates": FUEL_RATES,
     "lap_predictions": LAP_PREDICTIONS,
+    "prediction_draws": PREDICTION_DRAWS,
 }

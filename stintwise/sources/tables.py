@@ -41,3 +41,7 @@ def read_fuel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lap_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lap_predictions")
+
+
+def read_prediction_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "prediction_draws")

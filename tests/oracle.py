@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("laps", "weather", "race_sessions", "fuel_rates", "lap_predictions")
+TABLES = ("laps", "weather", "race_sessions", "fuel_rates", "lap_predictions", "prediction_draws")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
