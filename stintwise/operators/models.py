@@ -154,6 +154,7 @@ def candidates(grid: dict[str, list], mode: str = "fast", n_iter: int | None = N
 
 def time_fold_search(
     folded: DataFrame,
+    prepare: callable,
     fit_score: callable,
     grid: dict[str, list],
     *,
@@ -165,20 +166,18 @@ def time_fold_search(
     """Score each candidate by mean MAE over the expanding time folds.
 
     ``folded`` carries ``position`` and ``test_fold``; fold f trains on all
-    positions before its test range.  ``fit_score(params, train, test)``
-    returns the test MAE.
+    positions before its test range.  ``prepare(train, test)`` runs once per
+    fold and may learn from the fold's training rows only; ``fit_score(params,
+    prepared)`` returns the test MAE.
     """
     bounds = folded.filter(F.col("test_fold").isNotNull()).groupBy("test_fold").agg(F.min("position").alias("start")).collect()
     starts = {r["test_fold"]: r["start"] for r in bounds}
-    results = []
-    for params in candidates(grid, mode, n_iter, seed):
-        maes = []
-        for f in range(1, k + 1):
-            if f not in starts:
-                continue
-            tr = folded.filter(F.col("position") < starts[f])
-            te = folded.filter(F.col("test_fold") == f)
-            maes.append(fit_score(params, tr, te))
-        results.append(SearchResult(params, sum(maes) / len(maes) if maes else float("nan"), maes))
+    results = [SearchResult(params, float("nan")) for params in candidates(grid, mode, n_iter, seed)]
+    for f in range(1, k + 1):
+        if f in starts:
+            fold = prepare(folded.filter(F.col("position") < starts[f]), folded.filter(F.col("test_fold") == f))
+            for r in results:
+                r.fold_mae.append(fit_score(r.params, fold))
+                r.mean_mae = sum(r.fold_mae) / len(r.fold_mae)
     return sorted(results, key=lambda r: r.mean_mae)
 

@@ -12,12 +12,10 @@ from stintwise.operators.ordinal import exact_quantiles
 RACE_KEYS = ["Season", "RoundNumber", "Driver"]
 
 
-def series_rows(errors: DataFrame, clean: DataFrame) -> DataFrame:
-    """Error rows of clean laps (inner join on lap_id) with y and p."""
+def series_rows(scored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Scored predictions (with y and p) of clean laps, placed in their driver's race."""
     laps = clean.select("lap_id", *RACE_KEYS, "Stint", "LapNumber")
-    return errors.select("pred_id", "lap_id", *RUN, F.col("y_true").alias("y"), F.col("y_pred").alias("p")).join(
-        laps, "lap_id", "inner"
-    )
+    return scored.select("pred_id", "lap_id", *RUN, "y", "p").join(laps, "lap_id", "inner")
 
 
 def _deltas(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -28,18 +28,18 @@ def circuit_names(spark: SparkSession, data_dir: str, *, normalised: bool = Fals
     return laps.select(circuit_used().alias("circuit_used")).distinct()
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean laps with the default cascade, partitioned by session."""
-    return clean_laps(distinct_laps(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
+    """Clean laps with the default cascade, partitioned by session; of all seasons or only those named."""
+    return clean_laps(distinct_laps(spark, data_dir, seasons))
 
 
-def clean_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_lap_history(clean(spark, data_dir))
+def clean_with_history(spark: SparkSession, data_dir: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
+    return add_lap_history(clean(spark, data_dir, seasons))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
     """Clean laps with lap history, normalised categories and valid compounds."""
-    return normalise_lap_categories(clean_with_history(spark, data_dir))
+    return normalise_lap_categories(clean_with_history(spark, data_dir, seasons))
 
 
 # DuckDB SQL fragments shared by the oracle queries of this package.  They

@@ -27,7 +27,7 @@ def labelled_rows(spark: SparkSession, data_dir: str, cfg: splits.SplitConfig =
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(spark, data_dir).filter(F.col("Season").isin(*TRAIN_SEASONS))
+    return feature_rows(spark, data_dir, TRAIN_SEASONS)
 
 
 def season_round_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ TARGET_ENCODING_SQL = _te_sql()
 
 def expanding_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four expanding-window validation folds over training rows in time order."""
-    train = labelled_rows(spark, data_dir).filter(F.col("split") == "train")
+    train = train_rows(spark, data_dir)
     return splits.expanding_time_folds(train).select("lap_id", "position", "test_fold")
 
 
@@ -222,13 +222,13 @@ FROM p"""
 )
 
 
-def numeric_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of every season with history, tyre drop-off and track evolution columns.
+def numeric_feature_rows(spark: SparkSession, data_dir: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
+    """Feature rows of all seasons, or of those named, with history, tyre drop-off and track evolution columns.
 
     Track evolution counts every clean lap of a session, so it is computed
     before the compound filter.
     """
-    rows = physics.add_track_evolution(physics.add_tyre_dropoff(clean_with_history(spark, data_dir)))
+    rows = physics.add_track_evolution(physics.add_tyre_dropoff(clean_with_history(spark, data_dir, seasons)))
     return normalise_lap_categories(rows)
 
 
@@ -239,7 +239,7 @@ def model_rows(spark: SparkSession, data_dir: str, cfg: splits.SplitConfig = spl
 
 def feature_preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, imputed mean and scale of each numeric model feature on training rows."""
-    train = model_rows(spark, data_dir).filter(F.col("split") == "train")
+    train = numeric_feature_rows(spark, data_dir, TRAIN_SEASONS)
     return fitted.preprocessing_stats(train, PREPROCESSED_FEATURES)
 
 

@@ -144,7 +144,7 @@ SELECT CAST(row_number() OVER (ORDER BY mae, Driver, Team) AS INTEGER) AS positi
 
 
 def series_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.series_rows(error_table(spark, data_dir), clean(spark, data_dir))
+    return series.series_rows(scored(spark, data_dir), clean(spark, data_dir))
 
 
 def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

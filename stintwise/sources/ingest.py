@@ -57,9 +57,14 @@ def session_laps(raw: DataFrame) -> DataFrame:
     return latest_per_lap(raw, co_keys=("SessionKey", "Driver")).repartition("SessionKey", "Driver")
 
 
-def distinct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated lap feed of ``data_dir``, partitioned by session."""
-    return session_laps(read_laps(spark, data_dir))
+def distinct_laps(spark: SparkSession, data_dir: str, seasons: tuple[int, ...] | None = None) -> DataFrame:
+    """The deduplicated lap feed of ``data_dir``, partitioned by session.
+
+    With ``seasons``, only these are read: a session lies in one season, so the filter can go
+    before the deduplication, where the scan takes it.
+    """
+    raw = read_laps(spark, data_dir)
+    return session_laps(raw if seasons is None else raw.filter(F.col("Season").isin(*seasons)))
 
 
 def with_filled_circuit(laps: DataFrame) -> DataFrame:
