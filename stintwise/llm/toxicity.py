@@ -50,11 +50,14 @@ class CharacterModel:
         self.index = {c: i + 1 for i, c in enumerate(ALPHABET)}
 
     def decode(self, lattice: list[list[tuple[str, float]]]) -> str:
-        """Likeliest string through a lattice; each step has (characters, cost) choices.  Equal paths: the first choice."""
-        best = {(0, 0): (0.0, "")}
+        """Likeliest string through a lattice; each step has (characters, cost) choices.  Equal paths: the first choice.
+
+        A path is a chain of its last characters and the path before them, so the work grows evenly with the length.
+        """
+        best = {(0, 0): (0.0, None)}
         for choices in lattice:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (score, path) in best.items():
                 for added, cost in choices:
                     x, y, s = a, b, score - cost
                     for c in added:
@@ -62,9 +65,14 @@ class CharacterModel:
                         s += self.log[x][y][k]
                         x, y = y, k
                     if (x, y) not in after or s > after[x, y][0]:
-                        after[x, y] = (s, text + added)
+                        after[x, y] = (s, (path, added))
             best = after
-        return max(((s + self.log[a][b][0], t) for (a, b), (s, t) in best.items()), key=lambda p: p[0])[1]
+        path = max(((s + self.log[a][b][0], t) for (a, b), (s, t) in best.items()), key=lambda p: p[0])[1]
+        parts = []
+        while path:
+            path, added = path
+            parts.append(added)
+        return "".join(reversed(parts))
 
 
 def lattice_of(word: str) -> list[list[tuple[str, float]]]:
@@ -86,8 +94,6 @@ def restore_word(word: str, model: CharacterModel) -> str:
     core = word.strip(_EDGES)
     if core.isalpha() and not any(a == b == c for a, b, c in zip(core, core[1:], core[2:])):
         return core
-    if len(core) > 60:
-        return core
     if _DOTTED.match(core):
         core = core[::2]
     core = core.rstrip("!*+")
@@ -102,9 +108,7 @@ def restored_words(text: str, model: CharacterModel, memo: dict[str, str]) -> se
     text = text.lower()
     words = {memo[w] for w in set(text.split())}
     for spaced in _SPACED.finditer(text):
-        letters = spaced.group()
-        for at in range(0, len(letters), 400):
-            words.update(model.decode(lattice_of(letters[at : at + 400])).split())
+        words.update(model.decode(lattice_of(spaced.group())).split())
     return words
 
 

@@ -127,6 +127,11 @@ def test_disguised_words_are_restored():
     for text, word in [("1d10t!", "idiot"), ("$tup1d", "stupid"), ("loooooser", "loser"), ("s t u p i d", "stupid"), ("i.d.i.o.t", "idiot"), ("st*pid", "stupid")]:
         assert word in toxicity.restored_words(f"a {text} x", model, memo), text
     assert toxicity.restored_words("in 2024 good", model, memo) == {"in", "2024", "good"}
+    # Length doesn't matter: stretched words, and an insult anywhere in a long spaced-out passage.
+    assert toxicity.restored_words("l" + "o" * 100 + "ser", model, memo) == {"loser"}
+    for before in range(190, 204):
+        assert "stupid" in toxicity.restored_words("x  " * before + "s t u p i d  " + "x  " * 50, model, memo), before
+    assert len(toxicity.restored_words("a1" * 200_000, model, memo)) == 1
 
 
 def test_held_out_toxicity(spark, sf_dir):
