@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.joins import join_null_safe
-from stintwise.operators.metrics import nan_null
+from stintwise.operators.metrics import correlation
 from stintwise.operators.ordinal import exact_quantiles
 
 
@@ -88,7 +88,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             k = len(aggs) // 2
             aggs += [
-                nan_null(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b)))).alias(f"_r{k}"),
+                correlation(a, b).alias(f"_r{k}"),
                 F.count(F.when(both, F.lit(1))).alias(f"_n{k}"),
             ]
             pairs.append((a, b, k))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stintwise.operators import cleaning, fitted, physics, profiles, sequence, splits
 from stintwise.operators.asof import asof_nearest
 from stintwise.operators.categories import collapse_rare_categories
+from stintwise.operators.metrics import correlation
 from stintwise.operators.ordinal import exact_quantiles, positions
 from stintwise.operators.series import directional_accuracy
 from stintwise.operators.uncertainty import coverage_by_spread_bins
@@ -254,3 +255,11 @@ def test_latest_delivery_of_a_heavily_resent_lap(spark):
     ).repartition(8)
     got = {r["lap_id"]: r["LapTimeSeconds"] for r in session_laps(raw).collect()}
     assert got == {7: 2999.0, 8: 91.0, 9: 92.0}
+
+
+def test_correlation_is_null_for_a_constant_side_and_skips_half_pairs(spark):
+    rows = [("flat", 1.0, 2.0), ("flat", 1.0, 3.0), ("one", 1.0, 1.0), ("line", 1.0, 2.0), ("line", 2.0, 4.0), ("line", 9.0, None), ("line", None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    found = {r["g"]: r["r"] for r in df.groupBy("g").agg(correlation("x", "y").alias("r")).collect()}
+    assert found["flat"] is None and found["one"] is None
+    assert found["line"] == pytest.approx(1.0)
