@@ -13,8 +13,8 @@ from stintwise.operators.asof import asof_nearest
 from stintwise.operators.categories import collapse_rare_categories
 from stintwise.operators.metrics import correlation
 from stintwise.operators.ordinal import exact_quantiles, positions
-from stintwise.operators.series import directional_accuracy
-from stintwise.operators.uncertainty import coverage_by_spread_bins
+from stintwise.operators.series import directional_accuracy, sequence_quality_pack, within_stint_trend
+from stintwise.operators.uncertainty import add_draw_stats, coverage_by_spread_bins, uncertainty_by_tyre_age
 
 
 def _laps(spark, rows, schema="SessionKey string, Driver string, lap_id long, LapNumber int, LapTimeSeconds double"):
@@ -263,3 +263,13 @@ def test_correlation_is_null_for_a_constant_side_and_skips_half_pairs(spark):
     found = {r["g"]: r["r"] for r in df.groupBy("g").agg(correlation("x", "y").alias("r")).collect()}
     assert found["flat"] is None and found["one"] is None
     assert found["line"] == pytest.approx(1.0)
+
+
+# Lap times of one stint that rise by the same step each lap; made up for the test.
+STEADY_STINT = [(i, i, "m", 1, 64.0 + i, 64.0 + i * i, 2024, 1, "AAA", 1.0, i) for i in range(1, 6)]
+SERIES_SCHEMA = "pred_id long, lap_id long, model string, seed int, y double, p double, Season int, RoundNumber int, Driver string, Stint double, LapNumber int"
+
+
+def test_trend_of_a_stint_with_equal_changes_is_null(spark):
+    out = within_stint_trend(spark.createDataFrame(STEADY_STINT, SERIES_SCHEMA)).collect()
+    assert [(r["level"], r["n"], r["r"]) for r in out] == [("stint", 5, None)]
