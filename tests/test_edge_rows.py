@@ -273,3 +273,8 @@ SERIES_SCHEMA = "pred_id long, lap_id long, model string, seed int, y double, p
 def test_trend_of_a_stint_with_equal_changes_is_null(spark):
     out = within_stint_trend(spark.createDataFrame(STEADY_STINT, SERIES_SCHEMA)).collect()
     assert [(r["level"], r["n"], r["r"]) for r in out] == [("stint", 5, None)]
+
+
+def test_sequence_quality_of_a_run_without_any_trend(spark):
+    out = sequence_quality_pack(spark.createDataFrame(STEADY_STINT, SERIES_SCHEMA)).collect()
+    assert len(out) == 1 and out[0]["trend_r"] is None and out[0]["directional_accuracy_pct"] == 100.0
