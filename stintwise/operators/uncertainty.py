@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.operators.ordinal import exact_quantiles
+from stintwise.operators.ordinal import checkpointed, exact_quantiles
 
 COVERAGE_LEVELS = [0.5, 0.7, 0.8, 0.9, 0.95]
 
 
 def clean_draws(draws: str = "draws") -> Column:
     """Sorted finite draws of a row."""
-    return F.array_sort(F.filter(F.col(draws), lambda x: x.isNotNull() & ~F.isnan(x)))
+    return F.sort_array(F.filter(F.col(draws), lambda x: x.isNotNull() & ~F.isnan(x)))
 
 
 def sorted_percentile(sorted_arr: Column, q: float) -> Column:
@@ -31,21 +31,27 @@ def sorted_percentile(sorted_arr: Column, q: float) -> Column:
 
 
 def add_draw_stats(rows: DataFrame, level: float = 0.9, draws: str = "draws", y: str = "actual_seconds") -> DataFrame:
-    """draw_mean, population draw_std, central ``level`` interval and coverage."""
-    out = rows.withColumn("_d", clean_draws(draws))
-    n = F.size("_d")
-    mean = F.aggregate("_d", F.lit(0.0), lambda a, x: a + x) / n
-    out = out.withColumn("draw_mean", F.when(n > 0, mean))
-    var = F.aggregate("_d", F.lit(0.0), lambda a, x: a + (x - F.col("draw_mean")) * (x - F.col("draw_mean"))) / n
+    """draw_mean, population draw_std, central ``level`` interval and coverage.
+
+    The sorted draws and their mean are bound by one-element transforms, so each is worked out once
+    for a row however often it is used.
+    """
     a = (1.0 - level) / 2.0
-    out = out.withColumns(
-        {
-            "draw_std": F.when(n > 0, F.sqrt(var)),
-            "lo": sorted_percentile(F.col("_d"), a),
-            "hi": sorted_percentile(F.col("_d"), 1.0 - a),
-        }
-    )
-    return out.withColumn("covered", (F.col("lo") <= F.col(y)) & (F.col(y) <= F.col("hi"))).drop("_d")
+
+    def moments(d: Column, mean: Column) -> Column:
+        squares = F.aggregate(d, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean))
+        return F.struct(
+            mean.alias("draw_mean"), F.sqrt(squares / F.size(d)).alias("draw_std"),
+            sorted_percentile(d, a).alias("lo"), sorted_percentile(d, 1.0 - a).alias("hi"),
+        )
+
+    def stats(d: Column) -> Column:
+        mean = F.aggregate(d, F.lit(0.0), lambda s, x: s + x) / F.size(d)
+        return F.when(F.size(d) > 0, F.transform(F.array(mean), lambda m: moments(d, m))[0])
+
+    out = rows.withColumn("_s", F.transform(F.array(clean_draws(draws)), stats)[0])
+    out = out.select(*rows.columns, "_s.*")
+    return out.withColumn("covered", (F.col("lo") <= F.col(y)) & (F.col(y) <= F.col("hi")))
 
 
 def coverage_by_level(rows: DataFrame, levels: list[float] = COVERAGE_LEVELS, draws: str = "draws", y: str = "actual_seconds") -> DataFrame:
@@ -70,9 +76,10 @@ def coverage_by_spread_bins(stats: DataFrame, n_bins: int = 10, y: str = "actual
 
     Edges are exact quantiles 0, 0.1, ..., 1 (distinct); a row's bin is the
     number of inner edges strictly below its spread.  The edge list (at
-    most 11 numbers) is inlined in the bin expression.
+    most 11 numbers) is inlined in the bin expression.  The statistics are
+    pinned, as both the edges and the bins read them.
     """
-    rows = stats.filter(F.col("draw_std").isNotNull())
+    rows = checkpointed(stats.select("draw_std", "lo", "hi", "covered", y)).filter(F.col("draw_std").isNotNull())
     probs = [i / n_bins for i in range(n_bins + 1)]
     q = exact_quantiles(rows, "draw_std", probs, names=[f"e{i}" for i in range(len(probs))]).collect()
     edges = sorted(set(x for x in q[0] if x is not None)) if q else []
@@ -119,7 +126,7 @@ def compare_sources(rows: DataFrame, n_sources: int = 2, levels: list[float] = C
     a missed value from the interval, so narrow intervals only pay off while they are honest.
     """
     finite = F.filter("draws", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.select("source", "lap_id", F.col(y).alias("_y"), F.array_sort(finite).alias("_d")).filter(F.size("_d") > 0)
+    rows = rows.select("source", "lap_id", F.col(y).alias("_y"), F.sort_array(finite).alias("_d")).filter(F.size("_d") > 0)
     names = rows.groupBy("lap_id").agg(F.count_distinct("source").alias("_n"))
     shared = names.filter(F.col("_n") == n_sources).select(F.col("lap_id").alias("_lap"))
     rows = rows.join(shared, F.col("lap_id") == F.col("_lap"), "left_semi")

@@ -278,3 +278,14 @@ def test_trend_of_a_stint_with_equal_changes_is_null(spark):
 def test_sequence_quality_of_a_run_without_any_trend(spark):
     out = sequence_quality_pack(spark.createDataFrame(STEADY_STINT, SERIES_SCHEMA)).collect()
     assert len(out) == 1 and out[0]["trend_r"] is None and out[0]["directional_accuracy_pct"] == 100.0
+
+
+def test_draw_statistics_are_worked_out_once_for_a_row(spark):
+    rows = spark.createDataFrame([(1, 2.0, [3.0, 1.0, None, float("nan"), 2.0]), (2, 2.0, [])], "id int, actual_seconds double, draws array<double>")
+    stats = add_draw_stats(rows)
+    first, empty = stats.orderBy("id").collect()
+    assert (first["draw_mean"], first["covered"]) == (2.0, True) and first["draw_std"] == pytest.approx((2 / 3) ** 0.5)
+    assert empty["draw_std"] is None and empty["lo"] is None
+    # Once for the filter and once for the output, however many statistics are read.
+    plan = stats.filter("draw_std > 0").select("draw_std", "lo", "hi")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") == 2
