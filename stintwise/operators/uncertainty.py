@@ -107,7 +107,7 @@ def tyre_age_bucket(life: str = "TyreLife") -> Column:
 
 def uncertainty_by_tyre_age(stats: DataFrame) -> DataFrame:
     """Spread and coverage per tyre-age bucket; every bucket listed in order."""
-    rows = stats.withColumn("bucket", tyre_age_bucket()).filter(F.col("bucket").isNotNull())
+    rows = checkpointed(stats.select(tyre_age_bucket().alias("bucket"), "draw_std", "covered")).filter(F.col("bucket").isNotNull())
     g = rows.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("_n"), F.avg("draw_std").alias("mean_std"), F.avg(F.col("covered").cast("double")).alias("coverage")
     )

@@ -289,3 +289,17 @@ def test_draw_statistics_are_worked_out_once_for_a_row(spark):
     # Once for the filter and once for the output, however many statistics are read.
     plan = stats.filter("draw_std > 0").select("draw_std", "lo", "hi")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sort_array(") == 2
+
+
+def test_tyre_age_uncertainty_reads_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def spread(x):
+        seen.add(1)
+        return x
+
+    rows = spark.createDataFrame([(float(i), float(i), True) for i in range(1, 12)], "TyreLife double, s double, covered boolean")
+    out = uncertainty_by_tyre_age(rows.select("TyreLife", spread("s").alias("draw_std"), "covered")).orderBy("ord").collect()
+    assert [(r["n"], r["median_std"]) for r in out] == [(5, 3.0), (6, 8.5), (0, None)]
+    assert seen.value == 11
