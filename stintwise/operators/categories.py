@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.expressions import VALID_COMPOUNDS, fill_circuit, normalise_compound
+from stintwise.operators.ordinal import lookup_table
 
 
 def normalise_lap_categories(laps: DataFrame) -> DataFrame:
@@ -54,10 +55,10 @@ def collapse_rare_categories(
     Columns are treated independently and null is a value of its own.
     Returns the rewritten rows and a summary (column_name, rare_values,
     rows_replaced).  The rare table holds only values below the threshold,
-    so it is small next to the rows; Spark (AQE) broadcasts it when its
-    measured size allows, otherwise the joins shuffle.
+    so it is small next to the rows; it is pinned and joined by broadcast
+    unless it is very long.
     """
-    rare = rare_values(df, cols, min_count)
+    rare = lookup_table(rare_values(df, cols, min_count))
     out = df
     for c in cols:
         r = rare.filter(F.col("column_name") == c).select(F.col("value").alias(f"_rare_{c}"), F.lit(True).alias(f"_is_rare_{c}"))
