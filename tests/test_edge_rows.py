@@ -303,3 +303,12 @@ def test_tyre_age_uncertainty_reads_its_input_once(spark):
     out = uncertainty_by_tyre_age(rows.select("TyreLife", spread("s").alias("draw_std"), "covered")).orderBy("ord").collect()
     assert [(r["n"], r["median_std"]) for r in out] == [(5, 3.0), (6, 8.5), (0, None)]
     assert seen.value == 11
+
+
+def test_rare_category_collapse_keeps_a_common_value_spread(spark):
+    # Nine of ten rows share one value; a shuffle on it would put them into one partition.
+    rows = spark.range(0, 4000, 1, 8).select("id", F.when(F.col("id") % 10 == 0, F.concat(F.lit("x"), "id")).otherwise("common").alias("c"))
+    out, summary = collapse_rare_categories(rows, ["c"])
+    assert out.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0] <= 500
+    assert {r["c"]: r["count"] for r in out.groupBy("c").count().collect()} == {"common": 3600, "OTHER": 400}
+    assert summary.first()["rows_replaced"] == 400
