@@ -312,3 +312,10 @@ def test_rare_category_collapse_keeps_a_common_value_spread(spark):
     assert out.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0] <= 500
     assert {r["c"]: r["count"] for r in out.groupBy("c").count().collect()} == {"common": 3600, "OTHER": 400}
     assert summary.first()["rows_replaced"] == 400
+
+
+def test_target_encoding_keeps_a_common_value_spread(spark):
+    train = spark.range(0, 4000, 1, 8).select("id", F.when(F.col("id") % 10 == 0, "rare").otherwise("common").alias("c"), F.col("id").cast("double").alias("y"))
+    out = fitted.fit_target_encoding(train, ["c"], "y").transform(train)
+    assert out.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0] <= 500
+    assert out.count() == 4000
