@@ -66,6 +66,12 @@ def test_nearest_join_takes_linear_time_in_one_session(spark):
     assert seconds(160_000) < 60  # the time grew with the square of the laps when frames shrank
 
 
+def test_sequence_figures_share_one_pass_over_the_laps(spark, tiny_dir):
+    assert spark.read.parquet(f"{tiny_dir}/laps.parquet").inputFiles()
+    found = slices.sequence_quality_pack(spark, tiny_dir)
+    assert found.count() and not found.inputFiles()
+
+
 def test_race_extract_rejects_an_unknown_driver(spark, sf_dir):
     with pytest.raises(ValueError, match="no race"):
         slices.race_series_extract(spark, sf_dir, driver="nobody")
