@@ -2,42 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Callable
-from functools import cache
-from typing import Any
 
-from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.ordinal import checkpointed
+from stintwise.operators.sharing import share as share
 from stintwise.sources.sinks import output_folder
 
 
-@cache
-def _ship(application: str) -> None:
-    """Send this package's source files to the executors of a running application."""
-    top = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = os.path.join(tempfile.mkdtemp(prefix="stintwise-"), "stintwise.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, names in os.walk(top):
-            for name in sorted(names):
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.relpath(path, os.path.dirname(top)))
-    SparkContext.getOrCreate().addPyFile(archive)
-
-
-def share(df: DataFrame, value: Any = None) -> Broadcast:
-    """Broadcast a value of bounded size to Python functions on executors, which need no installed copy of this package."""
-    context = df.sparkSession.sparkContext
-    _ship(context.applicationId)
-    return context.broadcast(value)
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in a new folder of the checkpoint folder: compressed, and read column by column."""
     path = output_folder(df.sparkSession, name)
