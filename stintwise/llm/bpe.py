@@ -28,9 +28,9 @@ from stintwise.sources.tables import read_table
 #: How the vocabulary's tokenizer splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded matches a Python worker remembers at most, and the longest of them in characters.
-MEMO_ENTRIES, MEMO_CHARS = 1_000_000, 40
-#: Matches of one text held in memory at a time.
-BLOCK = 1 << 16
+MEMO_ENTRIES, MEMO_CHARS = 300_000, 40
+#: Matches of one text held in memory at a time, and bytes of ids after which a worker hands over its encoded texts.
+BLOCK, HANDED_OVER = 1 << 16, 1 << 20
 _MASK = (1 << 64) - 1
 
 
@@ -179,6 +179,23 @@ class Encoder:
         return b"".join([b"".join(map(self.by_id.__getitem__, ids[i : i + BLOCK].tolist())) for i in range(0, len(ids), BLOCK)])
 
 
+def encoded_parts(encoder: Encoder, texts: pa.Array) -> Iterator[pa.StructArray]:
+    """Ids of each text and the bytes they decode to, in parts of bounded size: a batch of texts may be large, and its results twice that."""
+    packed: list[bytes] = []
+
+    def part() -> pa.StructArray:
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(encoder.decode, packed), pa.binary())], ["ids", "decoded"])
+
+    size = 0
+    for text in texts:
+        packed.append(encoder.encode(text.as_py()))
+        size += len(packed[-1])
+        if size >= HANDED_OVER:
+            yield part()
+            packed, size = [], 0
+    yield part()
+
+
 @cache
 def load_encoder(path: str) -> Encoder:
     """Encoder of a rank file; the file is read by the calling process only."""
@@ -201,10 +218,8 @@ def encode_texts(docs: DataFrame, encoder: Encoder, *, text: str = "text", ids:
     fields = "struct<ids:binary,decoded:binary>"
 
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = shared.value
         for texts in batches:
-            packed = [own.encode(t.as_py()) for t in texts]
-            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(map(own.decode, packed), pa.binary())], ["ids", "decoded"])
+            yield from encoded_parts(shared.value, texts)
 
     both = F.arrow_udf(convert, fields)(F.col(text))
     out = docs.withColumn("_bpe", both)

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -57,6 +58,16 @@ def test_encoding_odd_rows_keeps_clashing_columns(spark, encoder):
     assert bpe.encode_texts(docs.limit(0), encoder).count() == 0
 
 
+def test_large_batches_are_handed_over_in_parts(spark, encoder):
+    texts = [None if k % 7 == 0 else f"{k} a b\n" * (2_000 * (k % 5)) for k in range(60)]
+    parts = list(bpe.encoded_parts(encoder, pa.array(texts)))
+    longest = max(len(encoder.encode(t)) for t in texts)
+    assert len(parts) > 1 and max(sum(len(i.as_py()) for i in p.field("ids")) for p in parts) < bpe.HANDED_OVER + longest
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = bpe.encode_texts(docs, encoder).collect()
+    assert [(r.doc_id, r.ids, r.decoded) for r in rows] == [(k, encoder.encode(t), (t or "").encode()) for k, t in enumerate(texts)]
+
+
 def test_encoded_documents_round_trip(spark, tiny_dir):
     rows = bpe.encoded_documents(spark, tiny_dir).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(tiny_dir, "documents.parquet")).collect()}
